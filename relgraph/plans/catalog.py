@@ -15,6 +15,7 @@ from relgraph.operators import calls as C
 from relgraph.operators import contacts as K
 from relgraph.operators import edges as E
 from relgraph.operators import graph as G
+from relgraph.operators import insights as I
 from relgraph.sources import tables as T
 
 # The load time stamped on relationships and new store nodes by the catalog
@@ -209,3 +210,54 @@ def new_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_store_nodes(spark: SparkSession, root: str) -> DataFrame:
     return G.stale_store_nodes(node_store(spark, root), graph_nodes(spark, root))
+
+
+# Reports ----------------------------------------------------------------------
+
+def orders_without_registration(spark: SparkSession, root: str) -> DataFrame:
+    return I.orders_without_registration(loan_order(spark, root), register_info(spark, root))
+
+
+def users_multiple_mobiles(spark: SparkSession, root: str) -> DataFrame:
+    return I.users_multiple_mobiles(edge_custinfo(spark, root))
+
+
+def phone_degree(spark: SparkSession, root: str) -> DataFrame:
+    return I.phone_degree(vertex_phone(spark, root), edge_contact(spark, root), edge_call(spark, root))
+
+
+def shared_phone_users(spark: SparkSession, root: str) -> DataFrame:
+    return I.shared_phone_users(edge_custinfo(spark, root), edge_contact(spark, root), edge_call(spark, root))
+
+
+def user_relation_profile(spark: SparkSession, root: str) -> DataFrame:
+    return I.user_relation_profile(edge_contact(spark, root))
+
+
+def broker_exposed_orders(spark: SparkSession, root: str) -> DataFrame:
+    return I.broker_exposed_orders(loan_order(spark, root), edge_contact(spark, root))
+
+
+def user_loan_features(spark: SparkSession, root: str) -> DataFrame:
+    return I.user_loan_features(vertex_userid(spark, root), loan_order(spark, root), edge_custinfo(spark, root),
+                                edge_contact(spark, root), edge_call(spark, root))
+
+
+def city_loan_summary(spark: SparkSession, root: str) -> DataFrame:
+    return I.city_loan_summary(register_info(spark, root), loan_order(spark, root))
+
+
+def top_called_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return I.top_called_numbers(edge_call(spark, root))
+
+
+def mutual_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return I.mutual_contacts(edge_contact(spark, root))
+
+
+def contact_call_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return I.contact_call_overlap(edge_call(spark, root), edge_contact(spark, root))
+
+
+def users_sharing_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return I.users_sharing_contacts(edge_contact(spark, root))
