@@ -15,7 +15,15 @@ from relgraph.operators import calls as C
 from relgraph.operators import contacts as K
 from relgraph.operators import edges as E
 from relgraph.operators import graph as G
+from relgraph.operators import graph_algorithms as A
 from relgraph.operators import insights as I
+from relgraph.operators import sketches as S
+from relgraph.plans import jobs as J
+from relgraph.plans import views as V
+from relgraph.session import scratch_path
+from relgraph.sources import folders as FO
+from relgraph.sources import graph_export as X
+from relgraph.sources import synthetic as SY
 from relgraph.sources import tables as T
 
 # The load time stamped on relationships and new store nodes by the catalog
@@ -261,3 +269,140 @@ def contact_call_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def users_sharing_contacts(spark: SparkSession, root: str) -> DataFrame:
     return I.users_sharing_contacts(edge_contact(spark, root))
+
+
+# Graph algorithms -------------------------------------------------------------
+
+def user_phone_components(spark: SparkSession, root: str) -> DataFrame:
+    return A.user_phone_components(graph_nodes(spark, root), graph_relationships(spark, root))
+
+
+def call_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return A.call_pagerank(edge_call(spark, root))
+
+
+def hops_to_broker(spark: SparkSession, root: str) -> DataFrame:
+    return A.hops_to_broker(edge_contact(spark, root), edge_call(spark, root))
+
+
+def phone_k_core(spark: SparkSession, root: str) -> DataFrame:
+    return A.phone_k_core(edge_contact(spark, root), edge_call(spark, root))
+
+
+def label_propagation_communities(spark: SparkSession, root: str) -> DataFrame:
+    return A.label_propagation_communities(edge_contact(spark, root), edge_call(spark, root))
+
+
+def phone_embedding(spark: SparkSession, root: str) -> DataFrame:
+    return A.phone_embedding(edge_contact(spark, root), edge_call(spark, root))
+
+
+# Sketches ---------------------------------------------------------------------
+
+def approx_distinct_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_distinct_contacts(edge_contact(spark, root))
+
+
+def approx_call_seconds_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_call_seconds_quantiles(call_detail(spark, root))
+
+
+def approx_heavy_callees(spark: SparkSession, root: str) -> DataFrame:
+    return S.approx_heavy_callees(call_detail(spark, root))
+
+
+# Writers, readers and whole jobs ----------------------------------------------
+# Each writes into a new folder under the session's shared checkpoint folder
+# and returns the counts the job reports.
+
+def sources(spark: SparkSession, root: str) -> T.Sources:
+    return T.read_sources(spark, root)
+
+
+def edge_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return J.build_edges(sources(spark, root))
+
+
+def write_edge_tables(spark: SparkSession, root: str) -> DataFrame:
+    return FO.write_edge_tables(spark, edge_tables(spark, root), scratch_path(spark, "edges"))
+
+
+def write_vertex_tables(spark: SparkSession, root: str) -> DataFrame:
+    vertices = J.build_vertices(edge_tables(spark, root))
+    return FO.write_vertex_tables(spark, vertices, scratch_path(spark, "vertices"))
+
+
+def run_etl(spark: SparkSession, root: str) -> DataFrame:
+    return J.run_etl(spark, sources(spark, root), scratch_path(spark, "etl"))
+
+
+def read_vertex_tables(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "etl")
+    J.run_etl(spark, sources(spark, root), out)
+    return FO.read_vertex_tables(spark, out)
+
+
+def read_edge_tables(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "etl")
+    J.run_etl(spark, sources(spark, root), out)
+    return FO.read_edge_tables(spark, out)
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    return V.register_views(spark, sources(spark, root))
+
+
+def export_graph(spark: SparkSession, root: str) -> DataFrame:
+    return X.export_graph(spark, graph_nodes(spark, root), graph_relationships(spark, root),
+                          scratch_path(spark, "graph"))
+
+
+def load_graph(spark: SparkSession, root: str) -> DataFrame:
+    etl = scratch_path(spark, "etl")
+    J.run_etl(spark, sources(spark, root), etl)
+    return J.load_graph(spark, etl, scratch_path(spark, "graph"), CATALOG_LOAD_TIME)
+
+
+def reload_graph_idempotent(spark: SparkSession, root: str) -> DataFrame:
+    etl = scratch_path(spark, "etl")
+    J.run_etl(spark, sources(spark, root), etl)
+    return J.reload_graph(spark, etl, scratch_path(spark, "graph"), CATALOG_LOAD_TIME)
+
+
+def validate_sources(spark: SparkSession, root: str) -> DataFrame:
+    return J.validate_sources(spark, sources(spark, root), scratch_path(spark, "quarantine"))
+
+
+# Generated sources --------------------------------------------------------------
+# Sizes come from the given tables; the seed and clock are fixed so results repeat.
+
+GENERATOR_SEED = 42
+
+
+def _count(df: DataFrame) -> int:
+    return df.count()
+
+
+def gen_register_info(spark: SparkSession, root: str) -> DataFrame:
+    return SY.gen_register_info(spark, _count(register_info(spark, root)), CATALOG_LOAD_TIME)
+
+
+def gen_loan_order(spark: SparkSession, root: str) -> DataFrame:
+    return SY.gen_loan_order(spark, _count(loan_order(spark, root)), GENERATOR_SEED, CATALOG_LOAD_TIME)
+
+
+def gen_contact_info(spark: SparkSession, root: str) -> DataFrame:
+    return SY.gen_contact_info(spark, _count(register_info(spark, root)), 100, CATALOG_LOAD_TIME)
+
+
+def gen_call_detail(spark: SparkSession, root: str) -> DataFrame:
+    callers = _count(call_detail(spark, root).select("user_id").distinct())
+    return SY.gen_call_detail(spark, callers, 1000, GENERATOR_SEED)
+
+
+def write_source_tables(spark: SparkSession, root: str) -> DataFrame:
+    users = _count(register_info(spark, root))
+    orders = _count(loan_order(spark, root))
+    callers = _count(call_detail(spark, root).select("user_id").distinct())
+    return J.write_source_tables(spark, scratch_path(spark, "generated"), users, orders, callers,
+                                 seed=GENERATOR_SEED, now=CATALOG_LOAD_TIME)

@@ -42,4 +42,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     sources.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint does not compute the plan twice.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
