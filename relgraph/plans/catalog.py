@@ -17,6 +17,7 @@ from relgraph.operators import edges as E
 from relgraph.operators import graph as G
 from relgraph.operators import graph_algorithms as A
 from relgraph.operators import insights as I
+from relgraph.operators import relation_model as R
 from relgraph.operators import sketches as S
 from relgraph.plans import jobs as J
 from relgraph.plans import views as V
@@ -406,3 +407,7 @@ def write_source_tables(spark: SparkSession, root: str) -> DataFrame:
     callers = _count(call_detail(spark, root).select("user_id").distinct())
     return J.write_source_tables(spark, scratch_path(spark, "generated"), users, orders, callers,
                                  seed=GENERATOR_SEED, now=CATALOG_LOAD_TIME)
+
+
+def relation_name_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return R.relation_name_classifier(edge_contact(spark, root))
