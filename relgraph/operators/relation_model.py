@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,20 +30,23 @@ def name_features(names: DataFrame) -> DataFrame:
 
 
 def _model() -> Pipeline:
+    # Class codes become dense label indices for the model and are mapped back
+    # afterwards, whichever of the codes 1-7 occur in the training names.
+    labels = StringIndexer(inputCol="relation_code", outputCol="label", stringOrderType="alphabetAsc")
     bigrams = NGram(n=2, inputCol="chars", outputCol="bigrams")
     unigram_tf = HashingTF(inputCol="chars", outputCol="tf1", numFeatures=HASH_FEATURES)
     bigram_tf = HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=HASH_FEATURES)
     features = VectorAssembler(inputCols=["tf1", "tf2"], outputCol="features")
     bayes = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING, labelCol="label",
                        featuresCol="features", weightCol="weight")
-    return Pipeline(stages=[bigrams, unigram_tf, bigram_tf, features, bayes])
+    return Pipeline(stages=[labels, bigrams, unigram_tf, bigram_tf, features, bayes])
 
 
 def labelled_names(contact: DataFrame) -> DataFrame:
     """Distinct non-empty cleaned names with a rule class 1-7, weighted by their row count."""
     return (contact.where((F.col("relation") != UNCLASSIFIED) & (F.length("contact_name") > 0))
             .groupBy("contact_name", "relation").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-            .withColumn("label", F.col("relation").cast("double")))
+            .withColumn("relation_code", F.col("relation").cast("string")))
 
 
 def unclassified_names(contact: DataFrame) -> DataFrame:
@@ -60,11 +63,15 @@ class RelationModel:
 
     def predict(self, names: DataFrame) -> DataFrame:
         """Adds ``predicted_relation`` and its ``confidence`` to a table of ``contact_name``."""
+        codes = self.model.stages[0].labelsArray[0]
+        names = names.withColumn("relation_code", F.lit(codes[0]))
         scored = self.model.transform(name_features(names))
+        scored = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes).transform(scored)
         probs = vector_to_array("probability")
-        return (scored.withColumn("predicted_relation", F.col("prediction").cast("int"))
+        return (scored.withColumn("predicted_relation", F.col("predicted_code").cast("int"))
                 .withColumn("confidence", F.array_max(probs))
-                .drop("chars", "bigrams", "tf1", "tf2", "features", "rawPrediction", "probability", "prediction"))
+                .drop("chars", "bigrams", "tf1", "tf2", "features", "rawPrediction", "probability", "prediction",
+                      "predicted_code", "relation_code", "label"))
 
 
 def fit_relation_model(labelled: DataFrame) -> RelationModel:
