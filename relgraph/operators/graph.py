@@ -59,34 +59,53 @@ def graph_nodes(userid: DataFrame, orderid: DataFrame, phone: DataFrame) -> Data
             .unionByName(label_nodes(phone, PHONE)))
 
 
-def _resolve(edges: DataFrame, nodes: DataFrame, src: F.Column, dst: F.Column) -> DataFrame:
-    """Edges with ``src`` and ``dst`` ids, kept only when both ids are nodes."""
+def keep_linked(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows whose ``src`` and ``dst`` ids are both node ids (two left-semi joins)."""
     ids = nodes.select(F.col("id"))
-    with_ids = edges.withColumn("src", src).withColumn("dst", dst)
-    return (with_ids.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    return (rows.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+            .select(*rows.columns))
+
+
+def custinfo_rows(custinfo: DataFrame, load_time: int) -> DataFrame:
+    """Unresolved USERID -> PHONE relationship rows."""
+    return custinfo.select(node_id(USERID, F.col("userid")).alias("src"), node_id(PHONE, F.col("phone")).alias("dst"),
+                           F.lit(CUSTINFO_TYPE).alias("type"), F.lit(load_time).cast("bigint").alias("create_time"))
+
+
+def order_rows(order: DataFrame, load_time: int) -> DataFrame:
+    """Unresolved USERID -> ORDERID relationship rows."""
+    return order.select(node_id(USERID, F.col("userid")).alias("src"), node_id(ORDERID, F.col("orderid")).alias("dst"),
+                        F.lit(ORDER_TYPE).alias("type"), F.lit(load_time).cast("bigint").alias("create_time"))
+
+
+def contact_rows(contact: DataFrame) -> DataFrame:
+    """Unresolved owner PHONE -> contact PHONE rows with name, relation and entry time."""
+    return contact.select(node_id(PHONE, F.col("phone")).alias("src"),
+                          node_id(PHONE, F.col("contact_phone")).alias("dst"), F.lit(CONTACT_TYPE).alias("type"),
+                          read_integer("createtime", "bigint").alias("create_time"), "contact_name", "relation")
+
+
+def call_rows(call: DataFrame, load_time: int) -> DataFrame:
+    """Unresolved own PHONE -> other PHONE rows with the four call metrics."""
+    return call.select(node_id(PHONE, F.col("phone")).alias("src"), node_id(PHONE, F.col("other_mobile")).alias("dst"),
+                       F.lit(CALL_TYPE).alias("type"), F.lit(load_time).cast("bigint").alias("create_time"),
+                       "total_cnt", "month_cnt", "month_call_cnt", "month_call_hours")
 
 
 def link_custinfo(custinfo: DataFrame, nodes: DataFrame, load_time: int) -> DataFrame:
     """USERID -> PHONE registration relationships stamped with ``load_time``."""
-    resolved = _resolve(custinfo, nodes, node_id(USERID, F.col("userid")), node_id(PHONE, F.col("phone")))
-    return resolved.select("src", "dst", F.lit(CUSTINFO_TYPE).alias("type"),
-                           F.lit(load_time).cast("bigint").alias("create_time"))
+    return keep_linked(custinfo_rows(custinfo, load_time), nodes)
 
 
 def link_order(order: DataFrame, nodes: DataFrame, load_time: int) -> DataFrame:
     """USERID -> ORDERID order relationships stamped with ``load_time``."""
-    resolved = _resolve(order, nodes, node_id(USERID, F.col("userid")), node_id(ORDERID, F.col("orderid")))
-    return resolved.select("src", "dst", F.lit(ORDER_TYPE).alias("type"),
-                           F.lit(load_time).cast("bigint").alias("create_time"))
+    return keep_linked(order_rows(order, load_time), nodes)
 
 
 def link_contact(contact: DataFrame, nodes: DataFrame) -> DataFrame:
     """Owner PHONE -> contact PHONE relationships with name, relation and entry time."""
-    resolved = _resolve(contact, nodes, node_id(PHONE, F.col("phone")), node_id(PHONE, F.col("contact_phone")))
-    return resolved.select("src", "dst", F.lit(CONTACT_TYPE).alias("type"),
-                           read_integer("createtime", "bigint").alias("create_time"),
-                           "contact_name", "relation")
+    return keep_linked(contact_rows(contact), nodes)
 
 
 def link_call(call: DataFrame, nodes: DataFrame, load_time: int) -> DataFrame:
@@ -95,10 +114,7 @@ def link_call(call: DataFrame, nodes: DataFrame, load_time: int) -> DataFrame:
     user_id is dropped without re-aggregating, so users sharing a phone give
     parallel relationships.
     """
-    resolved = _resolve(call, nodes, node_id(PHONE, F.col("phone")), node_id(PHONE, F.col("other_mobile")))
-    return resolved.select("src", "dst", F.lit(CALL_TYPE).alias("type"),
-                           F.lit(load_time).cast("bigint").alias("create_time"),
-                           "total_cnt", "month_cnt", "month_call_cnt", "month_call_hours")
+    return keep_linked(call_rows(call, load_time), nodes)
 
 
 def _widen(df: DataFrame) -> DataFrame:
@@ -109,13 +125,17 @@ def _widen(df: DataFrame) -> DataFrame:
 
 def graph_relationships(custinfo: DataFrame, order: DataFrame, contact: DataFrame, call: DataFrame,
                         nodes: DataFrame, load_time: int) -> DataFrame:
-    """All four relationship types once each, as one table with every property column."""
-    parts = [link_custinfo(custinfo, nodes, load_time), link_order(order, nodes, load_time),
-             link_contact(contact, nodes), link_call(call, nodes, load_time)]
-    out = _widen(parts[0])
+    """All four relationship types once each, as one table with every property column.
+
+    The four kinds are unioned before the endpoint checks, so the node table
+    is shuffled for two semi-joins in total rather than two per type.
+    """
+    parts = [custinfo_rows(custinfo, load_time), order_rows(order, load_time), contact_rows(contact),
+             call_rows(call, load_time)]
+    rows = _widen(parts[0])
     for part in parts[1:]:
-        out = out.unionByName(_widen(part))
-    return out
+        rows = rows.unionByName(_widen(part))
+    return keep_linked(rows, nodes)
 
 
 def match_nodes(nodes: DataFrame, label: str, equals: dict[str, str],
