@@ -21,7 +21,7 @@ from relgraph.operators import relation_model as R
 from relgraph.operators import sketches as S
 from relgraph.plans import jobs as J
 from relgraph.plans import views as V
-from relgraph.session import scratch_path
+from relgraph.session import scratch_path, spread
 from relgraph.sources import folders as FO
 from relgraph.sources import graph_export as X
 from relgraph.sources import synthetic as SY
@@ -46,7 +46,10 @@ def loan_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_info(spark: SparkSession, root: str) -> DataFrame:
-    return T.scan_contact_info(spark, T.table_path(root, "contact_info"))
+    # Address-book rows carry the heaviest row-level work (name cleaning and
+    # about thirty keyword patterns), so they are spread over all cores when
+    # the stored table has too few splits.
+    return spread(T.scan_contact_info(spark, T.table_path(root, "contact_info")))
 
 
 def call_detail(spark: SparkSession, root: str) -> DataFrame:

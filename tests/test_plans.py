@@ -4,17 +4,31 @@ from __future__ import annotations
 
 import pytest
 
+from relgraph.operators import contacts as K
+from relgraph.operators import edges as E
 from relgraph.plans import catalog
+from relgraph.sources import tables as T
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["edge_custinfo", "edge_order", "edge_contact", "filter_phone_list",
-                                  "clean_contact_name", "classify_relation", "quarantine_contacts"])
+ROW_LEVEL = {
+    "edge_custinfo": (T.REGISTER_INFO, E.edge_custinfo),
+    "edge_order": (T.LOAN_ORDER, E.edge_order),
+    "edge_contact": (T.CONTACT_INFO, K.edge_contact),
+    "filter_phone_list": (T.CONTACT_INFO, K.filter_phone_list),
+    "clean_contact_name": (T.CONTACT_INFO, K.clean_contact_name),
+    "classify_relation": (T.CONTACT_INFO, K.classify_relation),
+    "quarantine_contacts": (T.CONTACT_INFO, K.quarantine_contacts),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ROW_LEVEL))
 def test_row_level_builds_do_not_shuffle(spark, sf0001, name):
-    text = plan_text(getattr(catalog, name)(spark, sf0001))
+    spec, operator = ROW_LEVEL[name]
+    text = plan_text(operator(T.read_source(spark, T.table_path(sf0001, spec.name), spec)))
     assert "Exchange" not in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
