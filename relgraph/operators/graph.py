@@ -8,6 +8,12 @@ Spark chooses the join strategy from measured sizes (adaptive execution turns a
 join into a broadcast only when the node side is small at run time, and splits
 skewed partitions of hub phones), so nothing here forces a broadcast of a
 table that grows with the data.
+
+When the nodes are the vertex tables of the very edges being linked, every
+non-null endpoint is a node by construction (each vertex table is the set of
+endpoints of those edges).  Passing ``nodes=None`` states that, and the
+endpoint check becomes a null check: the two joins, each a shuffle of the
+largest table of the graph, are skipped with the same result.
 """
 
 from __future__ import annotations
@@ -59,8 +65,14 @@ def graph_nodes(userid: DataFrame, orderid: DataFrame, phone: DataFrame) -> Data
             .unionByName(label_nodes(phone, PHONE)))
 
 
-def keep_linked(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows whose ``src`` and ``dst`` ids are both node ids (two left-semi joins)."""
+def keep_linked(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:
+    """Rows whose ``src`` and ``dst`` ids are both node ids (two left-semi joins).
+
+    ``nodes=None`` means the nodes are the vertex tables of the edges behind
+    ``rows``; then exactly the rows with both ids non-null are kept.
+    """
+    if nodes is None:
+        return rows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     ids = nodes.select(F.col("id"))
     return (rows.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -93,22 +105,22 @@ def call_rows(call: DataFrame, load_time: int) -> DataFrame:
                        "total_cnt", "month_cnt", "month_call_cnt", "month_call_hours")
 
 
-def link_custinfo(custinfo: DataFrame, nodes: DataFrame, load_time: int) -> DataFrame:
+def link_custinfo(custinfo: DataFrame, nodes: DataFrame | None, load_time: int) -> DataFrame:
     """USERID -> PHONE registration relationships stamped with ``load_time``."""
     return keep_linked(custinfo_rows(custinfo, load_time), nodes)
 
 
-def link_order(order: DataFrame, nodes: DataFrame, load_time: int) -> DataFrame:
+def link_order(order: DataFrame, nodes: DataFrame | None, load_time: int) -> DataFrame:
     """USERID -> ORDERID order relationships stamped with ``load_time``."""
     return keep_linked(order_rows(order, load_time), nodes)
 
 
-def link_contact(contact: DataFrame, nodes: DataFrame) -> DataFrame:
+def link_contact(contact: DataFrame, nodes: DataFrame | None) -> DataFrame:
     """Owner PHONE -> contact PHONE relationships with name, relation and entry time."""
     return keep_linked(contact_rows(contact), nodes)
 
 
-def link_call(call: DataFrame, nodes: DataFrame, load_time: int) -> DataFrame:
+def link_call(call: DataFrame, nodes: DataFrame | None, load_time: int) -> DataFrame:
     """Own PHONE -> other PHONE relationships with the four call metrics.
 
     user_id is dropped without re-aggregating, so users sharing a phone give
@@ -124,7 +136,7 @@ def _widen(df: DataFrame) -> DataFrame:
 
 
 def graph_relationships(custinfo: DataFrame, order: DataFrame, contact: DataFrame, call: DataFrame,
-                        nodes: DataFrame, load_time: int) -> DataFrame:
+                        nodes: DataFrame | None, load_time: int) -> DataFrame:
     """All four relationship types once each, as one table with every property column.
 
     The four kinds are unioned before the endpoint checks, so the node table

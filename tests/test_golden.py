@@ -13,7 +13,9 @@ from relgraph.operators import calls as C
 from relgraph.operators import contacts as K
 from relgraph.operators import edges as E
 from relgraph.operators import graph as G
+from relgraph.plans import catalog
 from relgraph.sources.tables import CALL_DETAIL, CONTACT_INFO, LOAN_ORDER, REGISTER_INFO
+from tests.compare import bag
 
 A, B, CC, S = "13800000001", "13800000002", "13800000003", "10000000001"
 T0 = "1500000000"
@@ -182,6 +184,8 @@ def test_vertices_and_graph(spark, registrations):
     assert counts == {G.CUSTINFO_TYPE: 5, G.ORDER_TYPE: 3, G.CONTACT_TYPE: 7, G.CALL_TYPE: 4}
     ids = {r.id for r in nodes.collect()}
     assert all(r.src in ids and r.dst in ids for r in rels.collect())
+    own = G.graph_relationships(cust, order, contact, call, None, 123)
+    assert sorted(map(tuple, own.collect()), key=repr) == sorted(map(tuple, rels.collect()), key=repr)
 
 
 def test_links_drop_edges_whose_nodes_are_withheld(spark, registrations):
@@ -189,3 +193,13 @@ def test_links_drop_edges_whose_nodes_are_withheld(spark, registrations):
     nodes = spark.createDataFrame([("USERID:1", "USERID", "1"), (f"PHONE:{A}", "PHONE", A)], "id string, label string, number string")
     got = G.link_custinfo(cust, nodes, 5).collect()
     assert [(r.src, r.dst, r.create_time) for r in got] == [("USERID:1", f"PHONE:{A}", 5)] * 2
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_own_nodes_check_equals_the_node_joins(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    parts = [catalog.edge_custinfo(spark, root), catalog.edge_order(spark, root),
+             catalog.edge_contact(spark, root), catalog.edge_call(spark, root)]
+    joined = G.graph_relationships(*parts, catalog.graph_nodes(spark, root), 7)
+    own = G.graph_relationships(*parts, None, 7)
+    assert bag(own.collect()) == bag(joined.collect())

@@ -45,3 +45,8 @@ def test_call_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(other_mobile), Not(StringStartsWith(other_mobile,10))]" in text
     assert "ReadSchema: struct<user_id:bigint,people_id:string,other_mobile:string,call_start:string," \
            "call_seconds:string>" in text
+
+
+def test_own_graph_relationships_join_nothing(spark, sf0001):
+    text = plan_text(catalog.graph_relationships(spark, sf0001))
+    assert "Join" not in text
