@@ -67,16 +67,12 @@ def run_etl(spark: SparkSession, sources: Sources, output_root: str, mode: str =
         return mode != "resume" or not FO.is_complete(spark, f"{root}/{spec.folder}")
 
     edges = build_edges(sources)
-    for spec in FO.EDGE_FOLDERS:
-        if needed(spec):
-            pub.write(edges[spec.name].select(*[c for c, _ in spec.columns]), spec.folder)
+    pub.write_all([(edges[spec.name].select(*[c for c, _ in spec.columns]), spec.folder)
+                   for spec in FO.EDGE_FOLDERS if needed(spec)])
     written = {spec.name: FO.read_edge_table(spark, root, spec.name) for spec in FO.EDGE_FOLDERS}
     vertices = build_vertices(written)
-    for spec in FO.VERTEX_FOLDERS:
-        if needed(spec):
-            pub.write(vertices[spec.name], spec.folder)
-    counts = [(spec.name, FO.read_folder(spark, f"{root}/{spec.folder}", spec).count()) for spec in specs]
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    pub.write_all([(vertices[spec.name], spec.folder) for spec in FO.VERTEX_FOLDERS if needed(spec)])
+    return FO.read_back_counts(spark, root, specs, [spec.name for spec in specs])
 
 
 def read_graph_inputs(spark: SparkSession, etl_root: str) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -159,9 +155,6 @@ def write_source_tables(spark: SparkSession, output_root: str, users: int, order
         CSV_EXPORT_NAMES["contact_info"]: SY.gen_contact_info(spark, users, per_user, stamp),
         CSV_EXPORT_NAMES["call_detail"]: SY.gen_call_detail(spark, callers, per_caller, seed),
     }
-    pub = FO.Publisher(spark, output_root)
-    rows = []
-    for name, df in tables.items():
-        final = pub.write(df, name, header=True)
-        rows.append((name, spark.read.option("header", True).csv(final).count()))
+    finals = FO.Publisher(spark, output_root).write_all([(df, name) for name, df in tables.items()], header=True)
+    rows = [(name, spark.read.option("header", True).csv(final).count()) for name, final in zip(tables, finals)]
     return spark.createDataFrame(rows, "table string, rows bigint")

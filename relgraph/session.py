@@ -17,11 +17,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    When the session names none (a local test session), a fresh folder is made
-    and set, so later ``DataFrame.checkpoint`` calls work too.
+    When a local-mode session names none (tests, a laptop), a fresh folder is
+    made and set, so later ``DataFrame.checkpoint`` calls work too.  A cluster
+    session must name a folder every executor shares; a machine-local folder
+    would be lost with its machine, so that case is an error.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_SETTING} is not set; name a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="relgraph-checkpoint-")
         spark.conf.set(CHECKPOINT_SETTING, root)
     if spark.sparkContext.getCheckpointDir() is None:

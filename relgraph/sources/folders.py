@@ -10,7 +10,9 @@ deleted, so nothing outside this run's own files is ever removed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes ``path`` recursively; only for a folder the caller made in this run."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)
@@ -106,6 +115,19 @@ class Publisher:
         _rename(self.spark, staged, final)
         return final
 
+    def write_all(self, parts: list[tuple[DataFrame, str]], header: bool = False) -> list[str]:
+        """Writes several independent tables at once, one Spark job each.
+
+        The jobs are submitted together, so a small table runs in the slots a
+        large one leaves idle instead of waiting behind it.  Each table is
+        still staged and moved into place on its own.
+        """
+        if not parts:
+            return []
+        with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+            futures = [pool.submit(self.write, df, folder, header) for df, folder in parts]
+            return [f.result() for f in futures]
+
 
 def check_absent(spark: SparkSession, root: str, folders: list[str]) -> None:
     """Raises ``OutputExistsError`` if any of ``folders`` exists under ``root``."""
@@ -144,16 +166,26 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, m
     if mode == "errorifexists":
         check_absent(spark, root, [s.folder for s in specs])
     pub = publisher or Publisher(spark, root)
-    for spec in specs:
-        pub.write(tables[spec.name].select(*[c for c, _ in spec.columns]), spec.folder)
+    pub.write_all([(tables[spec.name].select(*[c for c, _ in spec.columns]), spec.folder) for spec in specs])
     return folder_counts(spark, root, specs)
 
 
+def read_back_counts(spark: SparkSession, root: str, specs, names: list[str]) -> DataFrame:
+    """(table, rows) read back from the published folders of ``specs``, labelled by ``names``.
+
+    The per-folder counts are one union, so all folders are counted by a
+    single Spark job.
+    """
+    parts = [read_folder(spark, f"{root.rstrip('/')}/{spec.folder}", spec)
+             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+             for spec, name in zip(specs, names)]
+    rows = {r["table"]: r["rows"] for r in reduce(DataFrame.unionByName, parts).collect()}
+    return spark.createDataFrame([(name, rows[name]) for name in names], "table string, rows bigint")
+
+
 def folder_counts(spark: SparkSession, root: str, specs) -> DataFrame:
     """One row per folder: table = folder name, rows = rows read back."""
-    counts = [(spec.folder.split("/")[-1], read_folder(spark, f"{root.rstrip('/')}/{spec.folder}", spec).count())
-              for spec in specs]
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    return read_back_counts(spark, root, specs, [spec.folder.split("/")[-1] for spec in specs])
 
 
 def write_edge_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
