@@ -28,37 +28,70 @@ def users_multiple_mobiles(custinfo: DataFrame) -> DataFrame:
             .where(F.col("n_mobiles") >= 2))
 
 
+def phone_links(contact: DataFrame, call: DataFrame) -> DataFrame:
+    """(node, kind, other) for both ends of every contact and call edge.
+
+    Each edge row yields its two ends through one ``inline`` of a two-element
+    array, so each edge table is read once.  ``other`` may be NULL (a call
+    from an unknown own number); such rows still show that ``node`` is an
+    endpoint but count toward no degree.
+    """
+    def ends(df: DataFrame, a: str, b: str, out_kind: str, in_kind: str) -> DataFrame:
+        def end(node: str, kind: str, other: str) -> F.Column:
+            return F.struct(F.col(node).alias("node"), F.lit(kind).alias("kind"), F.col(other).alias("other"))
+        return df.select(F.inline(F.array(end(a, out_kind, b), end(b, in_kind, a))))
+
+    return (ends(contact, "phone", "contact_phone", "contact_out", "contact_in")
+            .unionByName(ends(call, "phone", "other_mobile", "call_out", "call_in")))
+
+
+def vertex_marks(phones: DataFrame, column: str = "phone") -> DataFrame:
+    """Rows (node, 'vertex', NULL) that mark each phone of ``column`` as a vertex."""
+    return phones.select(F.col(column).alias("node"), F.lit("vertex").alias("kind"),
+                         F.lit(None).cast("string").alias("other"))
+
+
+DEGREE_KINDS = ("contact_out", "contact_in", "call_out", "call_in")
+
+
+def count_degrees(rows: DataFrame) -> DataFrame:
+    """Per non-NULL node: distinct non-NULL others per kind, plus the number of vertex marks.
+
+    Rows are deduplicated on (node, kind, other), which hashes on all three so
+    a hub number does not gather in one task, and then counted per node with a
+    partial aggregation before the last shuffle.
+    """
+    def count_kind(kind: str) -> F.Column:
+        return F.count(F.when((F.col("kind") == kind) & F.col("other").isNotNull(), F.lit(1))).alias(kind)
+
+    return (rows.where(F.col("node").isNotNull()).distinct().groupBy("node")
+            .agg(F.count(F.when(F.col("kind") == "vertex", F.lit(1))).alias("vertex"),
+                 *[count_kind(k) for k in DEGREE_KINDS]))
+
+
 def phone_degree(vertex_phone: DataFrame, contact: DataFrame, call: DataFrame) -> DataFrame:
     """Per phone vertex: distinct numbers it lists, is listed by, calls and is called by.
 
-    The four kinds of links are tagged and unioned, deduplicated once and
-    counted in one aggregation; vertex rows ride along so phones without links
+    The four kinds of links are tagged and unioned with one mark per vertex,
+    deduplicated once and counted in one aggregation, so phones without links
     get zeros and only vertex phones are reported.
     """
-    links = (
-        contact.select(F.col("phone").alias("node"), F.lit("contact_out").alias("kind"),
-                       F.col("contact_phone").alias("other"))
-        .unionByName(contact.select(F.col("contact_phone").alias("node"), F.lit("contact_in").alias("kind"),
-                                    F.col("phone").alias("other")))
-        .unionByName(call.select(F.col("phone").alias("node"), F.lit("call_out").alias("kind"),
-                                 F.col("other_mobile").alias("other")))
-        .unionByName(call.where(F.col("phone").isNotNull())
-                     .select(F.col("other_mobile").alias("node"), F.lit("call_in").alias("kind"),
-                             F.col("phone").alias("other")))
-        .where(F.col("node").isNotNull() & F.col("other").isNotNull())
-        .distinct()
-    )
-    vertices = vertex_phone.where(F.col("phone").isNotNull()).select(
-        F.col("phone").alias("node"), F.lit("vertex").alias("kind"), F.lit(None).cast("string").alias("other"))
+    rows = phone_links(contact, call).unionByName(vertex_marks(vertex_phone))
+    return (count_degrees(rows).where(F.col("vertex") > 0)
+            .select(F.col("node").alias("phone"), *DEGREE_KINDS))
 
-    def count_kind(kind: str) -> F.Column:
-        return F.count(F.when(F.col("kind") == kind, F.lit(1))).alias(kind)
 
-    return (links.unionByName(vertices).groupBy("node")
-            .agg(count_kind("vertex"), count_kind("contact_out"), count_kind("contact_in"),
-                 count_kind("call_out"), count_kind("call_in"))
-            .where(F.col("vertex") > 0)
-            .select(F.col("node").alias("phone"), "contact_out", "contact_in", "call_out", "call_in"))
+def edge_phone_degree(custinfo: DataFrame, contact: DataFrame, call: DataFrame) -> DataFrame:
+    """``phone_degree`` over the phone vertices of these same edges.
+
+    The phone vertices are exactly the non-NULL endpoints of the registration,
+    contact and call edges, so every node of the links is a vertex and only
+    the registration phones need marks.  Each edge table is read once; the
+    vertex table is never built, which spares a second computation of the
+    call edges.
+    """
+    rows = phone_links(contact, call).unionByName(vertex_marks(custinfo))
+    return count_degrees(rows).select(F.col("node").alias("phone"), *DEGREE_KINDS)
 
 
 def user_phone_links(custinfo: DataFrame, contact: DataFrame, call: DataFrame) -> DataFrame:
@@ -111,11 +144,21 @@ def user_loan_features(vertex_userid: DataFrame, loan_order: DataFrame, custinfo
                        contact: DataFrame, call: DataFrame) -> DataFrame:
     """One feature row per non-NULL graph user: orders, amount, phones, contacts, brokers and calls.
 
-    Each source is reduced to one row per user before the joins, so every join
-    is one-to-one on the user id.
+    Each source is reduced to one row per user; the reduced parts and one
+    mark per graph user are unioned and combined by a single aggregation on
+    the user id, which costs one shuffle where a chain of joins would shuffle
+    both sides of every join.  ``vertex_userid`` may hold repeated users.
     """
+    none = F.lit(None)
+    features = {"orders": "bigint", "total_amount": "decimal(20,2)", "phones": "bigint", "contacts": "bigint",
+                "broker_contacts": "bigint", "called": "bigint", "calls": "bigint"}
+
+    def widen(df: DataFrame, is_user: bool = False) -> DataFrame:
+        return df.select("userid", F.lit(is_user).alias("is_user"),
+                         *[(F.col(c) if c in df.columns else none).cast(t).alias(c) for c, t in features.items()])
+
     users = vertex_userid.where(F.col("userid").isNotNull()).select("userid")
-    orders = (loan_order.groupBy(F.col("user_id").alias("userid"))
+    orders = (loan_order.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("userid"))
               .agg(F.count(F.lit(1)).alias("orders"),
                    F.sum(read_amount("amount", 18)).cast("decimal(20,2)").alias("total_amount")))
     phones = (custinfo.select("userid", "phone").distinct()
@@ -128,11 +171,14 @@ def user_loan_features(vertex_userid: DataFrame, loan_order: DataFrame, custinfo
              .agg(F.sum("total_cnt").alias("n"))
              .groupBy("userid")
              .agg(F.count(F.lit(1)).alias("called"), F.sum("n").cast("bigint").alias("calls")))
-    out = users
+    rows = widen(users, is_user=True)
     for part in (orders, phones, book, calls):
-        out = out.join(part, "userid", "left")
+        rows = rows.unionByName(widen(part))
+    # Every part has at most one row per user, so max picks that row's value.
+    combined = (rows.where(F.col("userid").isNotNull()).groupBy("userid")
+                .agg(F.max("is_user").alias("is_user"), *[F.max(c).alias(c) for c in features]))
     zero = F.lit(0).cast("bigint")
-    return out.select(
+    return combined.where(F.col("is_user")).select(
         "userid", F.coalesce("orders", zero).alias("orders"), "total_amount",
         F.coalesce("phones", zero).alias("phones"), F.coalesce("contacts", zero).alias("contacts"),
         F.coalesce("broker_contacts", zero).alias("broker_contacts"),

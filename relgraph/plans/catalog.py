@@ -239,7 +239,7 @@ def users_multiple_mobiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phone_degree(spark: SparkSession, root: str) -> DataFrame:
-    return I.phone_degree(vertex_phone(spark, root), edge_contact(spark, root), edge_call(spark, root))
+    return I.edge_phone_degree(edge_custinfo(spark, root), edge_contact(spark, root), edge_call(spark, root))
 
 
 def shared_phone_users(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +255,10 @@ def broker_exposed_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_loan_features(spark: SparkSession, root: str) -> DataFrame:
-    return I.user_loan_features(vertex_userid(spark, root), loan_order(spark, root), edge_custinfo(spark, root),
+    # The graph users with repeats: the feature aggregation removes them, so
+    # the vertex table's own distinct (one more shuffle) is not needed.
+    users = edge_custinfo(spark, root).select("userid").unionByName(edge_order(spark, root).select("userid"))
+    return I.user_loan_features(users, loan_order(spark, root), edge_custinfo(spark, root),
                                 edge_contact(spark, root), edge_call(spark, root))
 
 

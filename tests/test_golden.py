@@ -203,3 +203,14 @@ def test_own_nodes_check_equals_the_node_joins(spark, request, folder):
     joined = G.graph_relationships(*parts, catalog.graph_nodes(spark, root), 7)
     own = G.graph_relationships(*parts, None, 7)
     assert bag(own.collect()) == bag(joined.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_edge_phone_degree_equals_degree_over_vertex_table(spark, request, folder):
+    from relgraph.operators import insights as I
+
+    root = request.getfixturevalue(folder)
+    cust, contact, call = (catalog.edge_custinfo(spark, root), catalog.edge_contact(spark, root),
+                           catalog.edge_call(spark, root))
+    general = I.phone_degree(E.vertex_phone(cust, contact, call), contact, call)
+    assert bag(I.edge_phone_degree(cust, contact, call).collect()) == bag(general.collect())
