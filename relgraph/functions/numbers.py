@@ -47,3 +47,17 @@ def year_month(c: str | Column) -> Column:
     """
     text = _col(c)
     return read_integer(F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2)), "int")
+
+
+# Start-time layouts found in call logs, tried in this order.
+CALL_START_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy/MM/dd")
+
+
+def call_start_time(c: str | Column) -> Column:
+    """The start text as a timestamp, trying each known layout; NULL when none fits.
+
+    Used only as event time for bounding streaming state; months are still
+    read from characters by ``year_month``.
+    """
+    text = _col(c)
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in CALL_START_FORMATS])

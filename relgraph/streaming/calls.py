@@ -10,8 +10,15 @@ Each micro-batch publishes a new version of the maintained tables under
 ``versions/<batch id>``; a version is complete when its ``_SUCCESS`` markers
 exist, and readers take the newest complete version.  A batch replayed after a
 failure finds its version already published and skips it, so results are
-exactly once.  Late records need no watermark: months are plain keys of the
-totals table, so a record 200 days late simply revises its month.
+exactly once.  Months are plain keys of the totals table, so a record 200
+days late simply revises its month.
+
+The deduplication state is bounded by an event-time watermark on the parsed
+start time: a call key is forgotten once the newest start seen is more than
+``late_limit`` past it, and a record that late is dropped.  The default limit
+of 366 days is well beyond the 200 days records may lag.  Starts that no
+known layout reads carry a NULL event time; they are never late and their
+keys are kept.
 """
 
 from __future__ import annotations
@@ -23,11 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relgraph.functions.numbers import read_decimal_number, year_month
+from relgraph.functions.numbers import call_start_time, read_decimal_number, year_month
 from relgraph.operators.calls import CALL_KEY, PAIR_KEY, valid_calls
 from relgraph.sources import folders as FO
 from relgraph.sources.tables import CALL_DETAIL
 
+# How far behind the newest start a record may arrive and still be counted.
+LATE_LIMIT = "366 days"
 MONTHLY_SCHEMA = ("user_id bigint, people_id string, other_mobile string, yearmonth int, "
                   "cnt bigint, call_time double, timed bigint")
 
@@ -105,8 +114,26 @@ def _fold_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
         FO._rename(spark, f"{staging}/{part}", f"{target}/{part}")
 
 
+def first_calls(calls: DataFrame, late_limit: str | None = LATE_LIMIT) -> DataFrame:
+    """The first copy of every valid call in a call stream, with state bounded by ``late_limit``.
+
+    The event time is a function of ``call_start``, which is part of the call
+    key, so adding it to the deduplication key changes nothing but lets the
+    watermark expire old keys.  ``late_limit=None`` keeps every key forever,
+    which is exact for records arriving in any order, at the price of state
+    that grows with the whole history.
+    """
+    valid = valid_calls(calls).select(*CALL_KEY)
+    if late_limit is None:
+        return valid.dropDuplicates(CALL_KEY)
+    timed = (valid.withColumn("event_time", call_start_time("call_start"))
+             .withWatermark("event_time", late_limit))
+    return timed.dropDuplicates([*CALL_KEY, "event_time"]).select(*CALL_KEY)
+
+
 def maintain_call_tables(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
-                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True,
+                         late_limit: str | None = LATE_LIMIT) -> StreamingQuery:
     """Starts the stream that keeps call edges and monthly volume under ``table_dir``.
 
     With ``available_now`` the query processes every file present and stops;
@@ -114,7 +141,7 @@ def maintain_call_tables(spark: SparkSession, source_dir: str, checkpoint_dir: s
     resumes where it stopped, without losing or double-counting calls.
     """
     calls = call_stream(spark, source_dir, files_per_batch)
-    firsts = valid_calls(calls).select(*CALL_KEY).dropDuplicates(CALL_KEY)
+    firsts = first_calls(calls, late_limit)
     writer = (firsts.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, batch_id: _fold_batch(spark, table_dir, df, batch_id)))
@@ -137,16 +164,20 @@ def read_maintained(spark: SparkSession, table_dir: str, part: str) -> DataFrame
 
 
 def stream_edge_call(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None,
+                     late_limit: str | None = LATE_LIMIT) -> DataFrame:
     """Runs the call stream over every available file and returns the maintained call edges."""
-    query = maintain_call_tables(spark, source_dir, checkpoint_dir, table_dir, files_per_batch)
+    query = maintain_call_tables(spark, source_dir, checkpoint_dir, table_dir, files_per_batch,
+                                 late_limit=late_limit)
     query.awaitTermination()
     return read_maintained(spark, table_dir, "edges")
 
 
 def stream_monthly_calls(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None,
+                         late_limit: str | None = LATE_LIMIT) -> DataFrame:
     """Runs the call stream over every available file and returns the maintained monthly volume."""
-    query = maintain_call_tables(spark, source_dir, checkpoint_dir, table_dir, files_per_batch)
+    query = maintain_call_tables(spark, source_dir, checkpoint_dir, table_dir, files_per_batch,
+                                 late_limit=late_limit)
     query.awaitTermination()
     return read_maintained(spark, table_dir, "months")
