@@ -1,17 +1,24 @@
 """Call edges and monthly call volume kept up to date from a stream of call records.
 
 The stream drops repeated calls with Structured Streaming's deduplication,
-whose state (every call key seen) lives in the query's checkpoint, so a copy
-that arrives batches later, or after a restart, is still recognised.  Only
-first occurrences reach ``foreachBatch``, which folds them into a table of
-(caller pair, month) totals and republishes the derived tables.
-
-Each micro-batch publishes a new version of the maintained tables under
-``versions/<batch id>``; a version is complete when its ``_SUCCESS`` markers
-exist, and readers take the newest complete version.  A batch replayed after a
-failure finds its version already published and skips it, so results are
-exactly once.  Months are plain keys of the totals table, so a record 200
-days late simply revises its month.
+whose state (call keys seen) lives in the query's checkpoint, so a copy that
+arrives batches later, or after a restart, is still recognised.  Only first
+occurrences reach ``foreachBatch``.
+
+The maintained tables are merge-on-read, so a micro-batch costs work in
+proportion to its own records, not to the history:
+
+* each batch appends its (caller pair, month) partial totals as its own
+  folder ``deltas/batch=<id>``;
+* every ``compact_every`` batches the newest base and the deltas after it
+  are summed into a new base ``base/upto=<id>``;
+* a reader sums the newest complete base and the complete deltas after it,
+  and derives the call edges and the monthly volume from those totals.
+
+Every folder is written under a fresh staging path and renamed into place
+once complete, and a batch replayed after a failure finds its delta already
+published and skips it, so results are exactly once.  Months are plain keys
+of the totals, so a record 200 days late simply revises its month.
 
 The deduplication state is bounded by an event-time watermark on the parsed
 start time: a call key is forgotten once the newest start seen is more than
@@ -25,6 +32,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,24 +57,45 @@ def call_stream(spark: SparkSession, source_dir: str, files_per_batch: int | Non
     return reader.parquet(source_dir)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, jpath = FO._fs(spark, f"{table_dir.rstrip('/')}/versions")
+# Batches between compactions of the appended deltas into a new base.
+COMPACT_EVERY = 10
+MONTHLY_KEY = [*PAIR_KEY, "yearmonth"]
+
+
+def _published(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of complete ``<prefix>=<id>`` subfolders of ``folder``, ascending."""
+    fs, jpath = FO._fs(spark, folder)
     if not fs.exists(jpath):
         return []
     out = []
     for status in fs.listStatus(jpath):
-        m = re.fullmatch(r"batch=(\d+)", status.getPath().getName())
-        if m and FO.is_complete(spark, f"{status.getPath().toString()}/monthly"):
+        m = re.fullmatch(prefix + r"=(\d+)", status.getPath().getName())
+        if m and FO.is_complete(spark, status.getPath().toString()):
             out.append(int(m.group(1)))
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest complete version of a maintained call table, if any."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return f"{table_dir.rstrip('/')}/versions/batch={versions[-1]}"
+def _sum_totals(parts: list[DataFrame]) -> DataFrame:
+    """Adds (pair, month) totals from several folders into one row per key."""
+    return (reduce(DataFrame.unionByName, parts).groupBy(*MONTHLY_KEY)
+            .agg(F.sum("cnt").alias("cnt"), F.sum("call_time").alias("call_time"), F.sum("timed").alias("timed")))
+
+
+def _totals_folders(spark: SparkSession, table_dir: str, upto: int | None = None) -> list[str]:
+    """The newest complete base and the complete deltas after it (up to batch ``upto``)."""
+    root = table_dir.rstrip("/")
+    bases = [b for b in _published(spark, f"{root}/base", "upto") if upto is None or b <= upto]
+    base = bases[-1] if bases else -1
+    deltas = [d for d in _published(spark, f"{root}/deltas", "batch") if d > base and (upto is None or d <= upto)]
+    return ([f"{root}/base/upto={base}"] if bases else []) + [f"{root}/deltas/batch={d}" for d in deltas]
+
+
+def read_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current (pair, month) totals: the newest base plus the deltas appended after it."""
+    folders = _totals_folders(spark, table_dir)
+    if not folders:
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
+    return _sum_totals([spark.read.schema(MONTHLY_SCHEMA).parquet(f) for f in folders])
 
 
 def pair_stats(monthly: DataFrame) -> DataFrame:
@@ -86,32 +115,29 @@ def month_volume(monthly: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("pairs"), (F.sum("call_time") / F.lit(3600.0)).alias("hours")))
 
 
-def _fold_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> None:
-    root = table_dir.rstrip("/")
-    target = f"{root}/versions/batch={batch_id}"
-    if FO.is_complete(spark, f"{target}/monthly"):
-        return
-    delta = (batch.select(*PAIR_KEY, year_month("call_start").alias("yearmonth"),
-                          read_decimal_number("call_seconds").alias("seconds"))
-             .groupBy(*PAIR_KEY, "yearmonth")
-             .agg(F.count(F.lit(1)).alias("cnt"), F.sum("seconds").alias("call_time"),
-                  F.count("seconds").alias("timed")))
-    previous = [v for v in _versions(spark, root) if v < batch_id]
-    if previous:
-        old = spark.read.schema(MONTHLY_SCHEMA).parquet(f"{root}/versions/batch={previous[-1]}/monthly")
-        delta = (old.unionByName(delta).groupBy(*PAIR_KEY, "yearmonth")
-                 .agg(F.sum("cnt").alias("cnt"), F.sum("call_time").alias("call_time"),
-                      F.sum("timed").alias("timed")))
+def _publish(spark: SparkSession, df: DataFrame, root: str, final: str) -> None:
     # A fresh staging folder per attempt: a replayed batch never touches
     # files another attempt wrote.
-    staging = f"{root}/_staging/batch={batch_id}-{uuid.uuid4().hex}"
-    delta.write.mode("errorifexists").parquet(f"{staging}/monthly")
-    monthly = spark.read.schema(MONTHLY_SCHEMA).parquet(f"{staging}/monthly")
-    pair_stats(monthly).write.mode("errorifexists").parquet(f"{staging}/edges")
-    month_volume(monthly).write.mode("errorifexists").parquet(f"{staging}/months")
-    # The monthly folder moves last: its marker is what makes the version visible.
-    for part in ("edges", "months", "monthly"):
-        FO._rename(spark, f"{staging}/{part}", f"{target}/{part}")
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    FO._rename(spark, staging, final)
+
+
+def _fold_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int,
+                compact_every: int = COMPACT_EVERY) -> None:
+    root = table_dir.rstrip("/")
+    target = f"{root}/deltas/batch={batch_id}"
+    if not FO.is_complete(spark, target):
+        delta = (batch.select(*PAIR_KEY, year_month("call_start").alias("yearmonth"),
+                              read_decimal_number("call_seconds").alias("seconds"))
+                 .groupBy(*MONTHLY_KEY)
+                 .agg(F.count(F.lit(1)).alias("cnt"), F.sum("seconds").alias("call_time"),
+                      F.count("seconds").alias("timed")))
+        _publish(spark, delta, root, target)
+    base = f"{root}/base/upto={batch_id}"
+    if (batch_id + 1) % compact_every == 0 and not FO.is_complete(spark, base):
+        folders = _totals_folders(spark, root, upto=batch_id)
+        _publish(spark, _sum_totals([spark.read.schema(MONTHLY_SCHEMA).parquet(f) for f in folders]), root, base)
 
 
 def first_calls(calls: DataFrame, late_limit: str | None = LATE_LIMIT) -> DataFrame:
@@ -133,7 +159,7 @@ def first_calls(calls: DataFrame, late_limit: str | None = LATE_LIMIT) -> DataFr
 
 def maintain_call_tables(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,
                          files_per_batch: int | None = None, available_now: bool = True,
-                         late_limit: str | None = LATE_LIMIT) -> StreamingQuery:
+                         late_limit: str | None = LATE_LIMIT, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Starts the stream that keeps call edges and monthly volume under ``table_dir``.
 
     With ``available_now`` the query processes every file present and stops;
@@ -144,23 +170,21 @@ def maintain_call_tables(spark: SparkSession, source_dir: str, checkpoint_dir: s
     firsts = first_calls(calls, late_limit)
     writer = (firsts.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: _fold_batch(spark, table_dir, df, batch_id)))
+              .foreachBatch(lambda df, batch_id: _fold_batch(spark, table_dir, df, batch_id, compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_maintained(spark: SparkSession, table_dir: str, part: str) -> DataFrame:
-    """The newest complete version of ``edges``, ``months`` or ``monthly`` under ``table_dir``."""
-    version = latest_version(spark, table_dir)
-    schemas = {
-        "edges": "user_id bigint, phone string, other_mobile string, total_cnt bigint, month_cnt bigint, "
-                 "month_call_cnt double, month_call_hours double",
-        "months": "yearmonth int, calls bigint, callers bigint, pairs bigint, hours double",
-        "monthly": MONTHLY_SCHEMA,
-    }
-    if version is None:
-        return spark.createDataFrame([], schemas[part])
-    return spark.read.schema(schemas[part]).parquet(f"{version}/{part}")
+    """The current ``edges`` (call edges), ``months`` (monthly volume) or ``monthly`` (pair, month) totals."""
+    monthly = read_monthly(spark, table_dir)
+    if part == "monthly":
+        return monthly
+    if part == "edges":
+        return pair_stats(monthly)
+    if part == "months":
+        return month_volume(monthly)
+    raise ValueError(f"unknown part {part}")
 
 
 def stream_edge_call(spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str,

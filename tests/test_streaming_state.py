@@ -55,3 +55,38 @@ def test_unbounded_state_keeps_every_row(spark):
     got = run_batches(spark, [[call(1, "2024-12-01 00:00:00")],
                               [call(3, "2023-06-01 00:00:00")]], None)
     assert got == [(1, "2024-12-01 00:00:00"), (3, "2023-06-01 00:00:00")]
+
+
+def test_appended_deltas_and_compacted_bases_equal_the_batch_build(spark):
+    from relgraph.operators import calls as C
+    from relgraph.sources import folders as FO
+
+    # Made-up call records: repeats across batches, a missing own number,
+    # unreadable durations and a late month.
+    batches = [
+        [call(1, "2024-05-01 10:00:00"), call(1, "2024-05-02 10:00:00", "x")],
+        [call(1, "2024-05-01 10:00:00"), call(2, "2024-06-01 09:00:00", "30")],
+        [call(2, "2024-01-15 09:00:00", "45"), call(3, "unknown", "7")],
+        [call(3, "unknown", "7"), call(1, "2024-06-03 11:00:00", "15")],
+        [(4, None, B, "x", "2024-06-04 11:00:00", "5", "1", "x", "x", "x")],
+    ]
+    source = tempfile.mkdtemp(prefix="relgraph-src-")
+    for n, rows in enumerate(batches):
+        write_batch(spark, source, rows, n)
+    fs, _ = FO._fs(spark, source)
+    for n in range(len(batches)):
+        for status in fs.listStatus(FO._fs(spark, f"{source}/b{n}")[1]):
+            fs.setTimes(status.getPath(), 1_700_000_000_000 + 1000 * n, -1)
+    table = tempfile.mkdtemp(prefix="relgraph-table-")
+    ckpt = tempfile.mkdtemp(prefix="relgraph-ckpt-")
+    query = SC.maintain_call_tables(spark, f"{source}/b*", ckpt, table, files_per_batch=1, compact_every=2)
+    query.awaitTermination()
+    # Spark may add a batch without data to move the watermark; it appends an empty delta.
+    deltas = SC._published(spark, f"{table}/deltas", "batch")
+    assert deltas == list(range(len(deltas))) and len(deltas) >= len(batches)
+    assert SC._published(spark, f"{table}/base", "upto") == [b for b in deltas if b % 2 == 1]
+    everything = spark.createDataFrame([r for rows in batches for r in rows], CALL_DETAIL.ddl)
+    got = sorted(map(tuple, SC.read_maintained(spark, table, "edges").collect()), key=repr)
+    assert got == sorted(map(tuple, C.edge_call(everything).collect()), key=repr)
+    months = sorted(map(tuple, SC.read_maintained(spark, table, "months").collect()), key=repr)
+    assert months == sorted(map(tuple, C.monthly_call_volume(everything).collect()), key=repr)
