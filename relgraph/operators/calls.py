@@ -108,6 +108,17 @@ def edge_call(calls: DataFrame) -> DataFrame:
                         "month_cnt", "month_call_cnt", "month_call_hours")
 
 
+def call_links(calls: DataFrame) -> DataFrame:
+    """(user_id, phone, other_mobile) of every valid call, repeats kept.
+
+    Its distinct rows are exactly the keys of ``edge_call``: every valid call
+    lands in the edge of its caller pair, whatever its month or duration.
+    Queries that need only who calls whom and deduplicate anyway read this
+    instead, skipping the three aggregations of the call metrics.
+    """
+    return valid_calls(calls).select("user_id", F.col("people_id").alias("phone"), "other_mobile")
+
+
 def quarantine_calls(calls: DataFrame) -> DataFrame:
     """Call records the call-edge filter drops, with reason missing, not_mobile or service_prefix."""
     reason = (F.when(F.col("other_mobile").isNull(), "missing")

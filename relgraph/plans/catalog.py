@@ -172,6 +172,12 @@ def edge_call(spark: SparkSession, root: str) -> DataFrame:
     return C.edge_call(call_detail(spark, root))
 
 
+def call_links(spark: SparkSession, root: str) -> DataFrame:
+    # Endpoints of the call edges with repeats, for queries that deduplicate
+    # them anyway and read no call metric.
+    return C.call_links(call_detail(spark, root))
+
+
 def vertex_userid(spark: SparkSession, root: str) -> DataFrame:
     return E.vertex_userid(edge_custinfo(spark, root), edge_order(spark, root))
 
@@ -181,7 +187,7 @@ def vertex_orderid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vertex_phone(spark: SparkSession, root: str) -> DataFrame:
-    return E.vertex_phone(edge_custinfo(spark, root), edge_contact(spark, root), edge_call(spark, root))
+    return E.vertex_phone(edge_custinfo(spark, root), edge_contact(spark, root), call_links(spark, root))
 
 
 # Graph ------------------------------------------------------------------------
@@ -239,11 +245,11 @@ def users_multiple_mobiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phone_degree(spark: SparkSession, root: str) -> DataFrame:
-    return I.edge_phone_degree(edge_custinfo(spark, root), edge_contact(spark, root), edge_call(spark, root))
+    return I.edge_phone_degree(edge_custinfo(spark, root), edge_contact(spark, root), call_links(spark, root))
 
 
 def shared_phone_users(spark: SparkSession, root: str) -> DataFrame:
-    return I.shared_phone_users(edge_custinfo(spark, root), edge_contact(spark, root), edge_call(spark, root))
+    return I.shared_phone_users(edge_custinfo(spark, root), edge_contact(spark, root), call_links(spark, root))
 
 
 def user_relation_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -275,7 +281,7 @@ def mutual_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_call_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return I.contact_call_overlap(edge_call(spark, root), edge_contact(spark, root))
+    return I.contact_call_overlap(call_links(spark, root), edge_contact(spark, root))
 
 
 def users_sharing_contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -289,23 +295,23 @@ def user_phone_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_pagerank(spark: SparkSession, root: str) -> DataFrame:
-    return A.call_pagerank(edge_call(spark, root))
+    return A.call_pagerank(call_links(spark, root))
 
 
 def hops_to_broker(spark: SparkSession, root: str) -> DataFrame:
-    return A.hops_to_broker(edge_contact(spark, root), edge_call(spark, root))
+    return A.hops_to_broker(edge_contact(spark, root), call_links(spark, root))
 
 
 def phone_k_core(spark: SparkSession, root: str) -> DataFrame:
-    return A.phone_k_core(edge_contact(spark, root), edge_call(spark, root))
+    return A.phone_k_core(edge_contact(spark, root), call_links(spark, root))
 
 
 def label_propagation_communities(spark: SparkSession, root: str) -> DataFrame:
-    return A.label_propagation_communities(edge_contact(spark, root), edge_call(spark, root))
+    return A.label_propagation_communities(edge_contact(spark, root), call_links(spark, root))
 
 
 def phone_embedding(spark: SparkSession, root: str) -> DataFrame:
-    return A.phone_embedding(edge_contact(spark, root), edge_call(spark, root))
+    return A.phone_embedding(edge_contact(spark, root), call_links(spark, root))
 
 
 # Sketches ---------------------------------------------------------------------

@@ -214,3 +214,10 @@ def test_edge_phone_degree_equals_degree_over_vertex_table(spark, request, folde
                            catalog.edge_call(spark, root))
     general = I.phone_degree(E.vertex_phone(cust, contact, call), contact, call)
     assert bag(I.edge_phone_degree(cust, contact, call).collect()) == bag(general.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_call_links_hold_exactly_the_call_edge_keys(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    keys = catalog.edge_call(spark, root).select("user_id", "phone", "other_mobile")
+    assert bag(catalog.call_links(spark, root).distinct().collect()) == bag(keys.collect())
