@@ -25,6 +25,14 @@ def random_graph(seed: int, n: int, m: int, hub_share: float = 0.3):
     return names, sorted(links)
 
 
+@pytest.fixture(params=["default", "every_heavy_key"])
+def hub_floor(request, monkeypatch):
+    """Runs a test with the library's hub floor and with none, so heavy keys take the hub path."""
+    if request.param == "every_heavy_key":
+        monkeypatch.setattr(GA, "HUB_MIN_ROWS", 0)
+    return request.param
+
+
 def links_df(spark, links):
     return spark.createDataFrame(links, "a string, b string")
 
@@ -80,13 +88,13 @@ def core_brute(nodes, links):
     return core
 
 
-def test_core_numbers(spark):
+def test_core_numbers(spark, hub_floor):
     nodes, links = random_graph(3, 40, 120)
     got = {r.node: r.core for r in GA.core_numbers(links_df(spark, links)).collect()}
     assert got == core_brute(nodes, links)
 
 
-def test_hops(spark):
+def test_hops(spark, hub_floor):
     nodes, links = random_graph(4, 50, 60, hub_share=0.05)
     sources = ["n001", "n002"]
     adj = defaultdict(set)
@@ -106,7 +114,7 @@ def test_hops(spark):
     assert got == dist
 
 
-def test_pagerank_matches_power_iteration(spark):
+def test_pagerank_matches_power_iteration(spark, hub_floor):
     rng = random.Random(5)
     names = [f"p{i:02d}" for i in range(30)]
     edges = sorted({(rng.choice(names), rng.choice(names)) for _ in range(70)})
@@ -135,7 +143,7 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
-def test_label_propagation_groups_within_components(spark):
+def test_label_propagation_groups_within_components(spark, hub_floor):
     nodes, links = random_graph(6, 40, 35, hub_share=0.0)
     got = GA.label_propagation(links_df(spark, links)).collect()
     comp = components_brute(nodes, links)
@@ -155,6 +163,21 @@ def test_embedding_is_unit_length_and_repeatable(spark):
         assert abs(sum(v * v for v in vec) - 1.0) < 1e-9 or all(v == 0 for v in vec)
 
 
+def test_hub_split_changes_no_result(spark, monkeypatch):
+    _, links = random_graph(8, 200, 300, hub_share=0.4)
+    df = links_df(spark, links)
+    plain_lp = sorted(map(tuple, GA.label_propagation(df).collect()))
+    plain_emb = {r.node: r.embedding for r in GA.fast_random_projection(df, dim=8).collect()}
+    monkeypatch.setattr(GA, "HUB_MIN_ROWS", 0)
+    adjacency = GA.SplitEdges(GA.symmetric(df), "nbr")
+    assert adjacency.hubs.count() >= 1
+    assert sorted(map(tuple, GA.label_propagation(df).collect())) == plain_lp
+    split_emb = {r.node: r.embedding for r in GA.fast_random_projection(df, dim=8).collect()}
+    assert split_emb.keys() == plain_emb.keys()
+    for node, vec in plain_emb.items():
+        assert np.allclose(vec, split_emb[node], atol=1e-9)
+
+
 def test_components_on_tables(spark, sf0001):
     rows = catalog.user_phone_components(spark, sf0001).collect()
     nodes = [r.id for r in catalog.graph_nodes(spark, sf0001).collect()]
