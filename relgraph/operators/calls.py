@@ -108,6 +108,27 @@ def edge_call(calls: DataFrame) -> DataFrame:
                         "month_cnt", "month_call_cnt", "month_call_hours")
 
 
+def user_call_months(calls: DataFrame) -> DataFrame:
+    """Per calling user: how many distinct calls, over how many active months.
+
+    calls counts distinct valid calls; dated_calls those whose start gives a
+    month; months the distinct months; first_month and last_month bound them;
+    calls_per_month is dated_calls over months (NULL without a month).  Built
+    on the pair-and-month roll-up, so a user with a tenth of all calls is
+    still aggregated partially in every task.
+    """
+    per_month = (calls_by_month(calls).where(F.col("user_id").isNotNull())
+                 .groupBy("user_id", "yearmonth").agg(F.sum("cnt").alias("cnt")))
+    dated = F.col("yearmonth").isNotNull()
+    out = (per_month.groupBy("user_id")
+           .agg(F.sum("cnt").cast("bigint").alias("calls"),
+                F.coalesce(F.sum(F.when(dated, F.col("cnt"))), F.lit(0)).cast("bigint").alias("dated_calls"),
+                F.count("yearmonth").alias("months"),
+                F.min("yearmonth").alias("first_month"), F.max("yearmonth").alias("last_month")))
+    return out.withColumn("calls_per_month", F.when(F.col("months") > 0,
+                                                    F.col("dated_calls") / F.col("months")).cast("double"))
+
+
 def call_links(calls: DataFrame) -> DataFrame:
     """(user_id, phone, other_mobile) of every valid call, repeats kept.
 

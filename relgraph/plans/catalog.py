@@ -154,6 +154,10 @@ def monthly_call_volume(spark: SparkSession, root: str) -> DataFrame:
     return C.monthly_call_volume(call_detail(spark, root))
 
 
+def user_call_months(spark: SparkSession, root: str) -> DataFrame:
+    return C.user_call_months(call_detail(spark, root))
+
+
 # Edges and vertices -----------------------------------------------------------
 
 def edge_custinfo(spark: SparkSession, root: str) -> DataFrame:
