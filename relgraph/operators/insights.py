@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.functions.names import BROKER_RELATION
-from relgraph.functions.numbers import read_amount
+from relgraph.functions.numbers import call_start_time, read_amount, read_integer
+from relgraph.functions.phones import is_mobile
+from relgraph.operators.calls import valid_calls
 
 
 def orders_without_registration(loan_order: DataFrame, register_info: DataFrame) -> DataFrame:
@@ -271,3 +273,32 @@ def users_sharing_contacts(contact: DataFrame, min_shared: int = 5) -> DataFrame
     shared = (candidates.join(book_a, "user_a").join(book_b, ["user_b", "contact_phone"])
               .groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("shared")))
     return shared.where(F.col("shared") >= min_shared).select("user_a", "user_b", "shared")
+
+
+def phone_first_seen(register_info: DataFrame, contact: DataFrame, calls: DataFrame) -> DataFrame:
+    """When each phone vertex first appears: phone, first_seen (epoch seconds), first_source.
+
+    Sightings are a registration of the number (its ``cre_dt``), an address
+    book entry naming it as owner or contact (its ``createtime``) and a valid
+    call from or to it (its start, read in the session time zone).  The
+    phones are exactly the vertex phones, since each source is an edge table's
+    endpoints.  first_source is registration, contact or call; on equal times
+    the alphabetically first wins.  A phone whose sightings carry no readable
+    time has NULL for both.  One partially aggregated minimum per phone, so a
+    hub number seen millions of times never gathers in one task.
+    """
+    def seen(df: DataFrame, phone: str, when: F.Column, source: str) -> DataFrame:
+        return df.select(F.col(phone).alias("phone"), when.alias("t"), F.lit(source).alias("source"))
+
+    regs = register_info.where(is_mobile("mobile"))
+    timed_calls = valid_calls(calls).select("people_id", "other_mobile",
+                                            F.unix_timestamp(call_start_time("call_start")).alias("t"))
+    rows = (seen(regs, "mobile", read_integer("cre_dt"), "registration")
+            .unionByName(seen(contact, "phone", read_integer("createtime"), "contact"))
+            .unionByName(seen(contact, "contact_phone", read_integer("createtime"), "contact"))
+            .unionByName(seen(timed_calls, "people_id", F.col("t"), "call"))
+            .unionByName(seen(timed_calls, "other_mobile", F.col("t"), "call")))
+    first = F.min(F.when(F.col("t").isNotNull(), F.struct("t", "source")))
+    return (rows.where(F.col("phone").isNotNull()).groupBy("phone").agg(first.alias("first"))
+            .select("phone", F.col("first.t").cast("bigint").alias("first_seen"),
+                    F.col("first.source").alias("first_source")))

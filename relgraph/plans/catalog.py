@@ -252,6 +252,10 @@ def phone_degree(spark: SparkSession, root: str) -> DataFrame:
     return I.edge_phone_degree(edge_custinfo(spark, root), edge_contact(spark, root), call_links(spark, root))
 
 
+def phone_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return I.phone_first_seen(register_info(spark, root), edge_contact(spark, root), call_detail(spark, root))
+
+
 def shared_phone_users(spark: SparkSession, root: str) -> DataFrame:
     return I.shared_phone_users(edge_custinfo(spark, root), edge_contact(spark, root), call_links(spark, root))
 
