@@ -302,3 +302,32 @@ def phone_first_seen(register_info: DataFrame, contact: DataFrame, calls: DataFr
     return (rows.where(F.col("phone").isNotNull()).groupBy("phone").agg(first.alias("first"))
             .select("phone", F.col("first.t").cast("bigint").alias("first_seen"),
                     F.col("first.source").alias("first_source")))
+
+
+def ring_summary(communities: DataFrame, links: DataFrame, broker_numbers: DataFrame,
+                 loan_order: DataFrame) -> DataFrame:
+    """Per phone community: phones, linked users, broker numbers, and those users' orders and amount.
+
+    ``communities`` has phone, community and size; ``links`` has distinct
+    (user_id, phone); ``broker_numbers`` has one column ``phone``.  A user
+    linked to several phones of a community counts once there, and once in
+    every community it reaches.  Orders are summed per user before the join,
+    so each step is an aggregation over one key and a giant community is
+    still aggregated partially in every task.
+    """
+    members = communities.select("phone", "community", "size")
+    users = (links.join(members, "phone").select("community", "user_id").distinct())
+    orders = (loan_order.where(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum(read_amount("amount", 18)).alias("amount")))
+    per_user = (users.join(orders, "user_id", "left").groupBy("community")
+                .agg(F.count(F.lit(1)).alias("users"),
+                     F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+                     F.sum("amount").cast("decimal(20,2)").alias("loan_amount")))
+    brokers = (broker_numbers.select("phone").distinct().join(members, "phone")
+               .groupBy("community").agg(F.count(F.lit(1)).alias("broker_numbers")))
+    sizes = members.select("community", F.col("size").alias("phones")).distinct()
+    zero = F.lit(0).cast("bigint")
+    return (sizes.join(per_user, "community", "left").join(brokers, "community", "left")
+            .select("community", "phones", F.coalesce("users", zero).alias("users"),
+                    F.coalesce("broker_numbers", zero).alias("broker_numbers"),
+                    F.coalesce("orders", zero).alias("orders"), "loan_amount"))

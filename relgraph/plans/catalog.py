@@ -10,6 +10,7 @@ can be used on any storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relgraph.operators import calls as C
 from relgraph.operators import contacts as K
@@ -318,6 +319,15 @@ def label_propagation_communities(spark: SparkSession, root: str) -> DataFrame:
     return A.label_propagation_communities(edge_contact(spark, root), call_links(spark, root))
 
 
+def broker_ring_summary(spark: SparkSession, root: str) -> DataFrame:
+    contact = edge_contact(spark, root)
+    calls = call_links(spark, root)
+    communities = A.label_propagation_communities(contact, calls)
+    links = I.user_phone_links(edge_custinfo(spark, root), contact, calls)
+    brokers = A.broker_phones(contact).select(F.col("node").alias("phone"))
+    return I.ring_summary(communities, links, brokers, loan_order(spark, root))
+
+
 def phone_embedding(spark: SparkSession, root: str) -> DataFrame:
     return A.phone_embedding(edge_contact(spark, root), call_links(spark, root))
 
