@@ -14,6 +14,7 @@ from relgraph.functions.names import BROKER_RELATION
 from relgraph.functions.numbers import call_start_time, read_amount, read_integer
 from relgraph.functions.phones import is_mobile
 from relgraph.operators.calls import valid_calls
+from relgraph.session import cut_lineage
 
 
 def orders_without_registration(loan_order: DataFrame, register_info: DataFrame) -> DataFrame:
@@ -253,8 +254,11 @@ def users_sharing_contacts(contact: DataFrame, min_shared: int = 5) -> DataFrame
     not produce all pairs of their users.  Candidates are then verified by
     counting the full overlap.
     """
-    books = contact.where(F.col("user_id").isNotNull() & F.col("contact_phone").isNotNull()) \
-        .select("user_id", "contact_phone").distinct()
+    # The books and the candidate keys each feed several branches; both are
+    # written once to the shared checkpoint folder so the address-book
+    # cleaning runs once instead of once per branch.
+    books = cut_lineage(contact.where(F.col("user_id").isNotNull() & F.col("contact_phone").isNotNull())
+                        .select("user_id", "contact_phone").distinct())
     sizes = books.groupBy("user_id").agg(F.count(F.lit(1)).alias("book_size"))
     listed = books.groupBy("contact_phone").agg(F.count(F.lit(1)).alias("listed_by"))
     eligible = (books.join(sizes.where(F.col("book_size") >= min_shared), "user_id", "left_semi")
@@ -263,7 +267,8 @@ def users_sharing_contacts(contact: DataFrame, min_shared: int = 5) -> DataFrame
     w = Window.partitionBy("user_id").orderBy(F.col("listed_by").desc(), F.col("contact_phone").desc())
     tail = (eligible.withColumn("_r", F.row_number().over(w))
             .where(F.col("_r") < min_shared).select("user_id", "contact_phone"))
-    keys = eligible.join(tail, ["user_id", "contact_phone"], "left_anti").select("user_id", "contact_phone")
+    keys = cut_lineage(eligible.join(tail, ["user_id", "contact_phone"], "left_anti")
+                       .select("user_id", "contact_phone"))
     a = keys.select(F.col("user_id").alias("user_a"), "contact_phone")
     b = keys.select(F.col("user_id").alias("user_b"), "contact_phone")
     candidates = (a.join(b, "contact_phone").where(F.col("user_a") < F.col("user_b"))
