@@ -292,17 +292,16 @@ def phone_first_seen(register_info: DataFrame, contact: DataFrame, calls: DataFr
     time has NULL for both.  One partially aggregated minimum per phone, so a
     hub number seen millions of times never gathers in one task.
     """
-    def seen(df: DataFrame, phone: str, when: F.Column, source: str) -> DataFrame:
-        return df.select(F.col(phone).alias("phone"), when.alias("t"), F.lit(source).alias("source"))
+    def seen(df: DataFrame, phones: list[str], when: F.Column, source: str) -> DataFrame:
+        # Every end of a row in one pass: one inline of a struct per phone column.
+        ends = [F.struct(F.col(p).alias("phone"), when.alias("t"), F.lit(source).alias("source")) for p in phones]
+        return df.select(F.inline(F.array(*ends)))
 
     regs = register_info.where(is_mobile("mobile"))
-    timed_calls = valid_calls(calls).select("people_id", "other_mobile",
-                                            F.unix_timestamp(call_start_time("call_start")).alias("t"))
-    rows = (seen(regs, "mobile", read_integer("cre_dt"), "registration")
-            .unionByName(seen(contact, "phone", read_integer("createtime"), "contact"))
-            .unionByName(seen(contact, "contact_phone", read_integer("createtime"), "contact"))
-            .unionByName(seen(timed_calls, "people_id", F.col("t"), "call"))
-            .unionByName(seen(timed_calls, "other_mobile", F.col("t"), "call")))
+    rows = (seen(regs, ["mobile"], read_integer("cre_dt"), "registration")
+            .unionByName(seen(contact, ["phone", "contact_phone"], read_integer("createtime"), "contact"))
+            .unionByName(seen(valid_calls(calls), ["people_id", "other_mobile"],
+                              F.unix_timestamp(call_start_time("call_start")), "call")))
     first = F.min(F.when(F.col("t").isNotNull(), F.struct("t", "source")))
     return (rows.where(F.col("phone").isNotNull()).groupBy("phone").agg(first.alias("first"))
             .select("phone", F.col("first.t").cast("bigint").alias("first_seen"),
