@@ -129,6 +129,19 @@ def user_call_months(calls: DataFrame) -> DataFrame:
                                                     F.col("dated_calls") / F.col("months")).cast("double"))
 
 
+def call_units(calls: DataFrame) -> DataFrame:
+    """One row per distinct valid call: user_id, phone, other_mobile and total_cnt = 1.
+
+    ``edge_call``'s total_cnt counts the distinct calls of a caller pair, so
+    summing total_cnt here over any grouping of (user_id, phone, other_mobile)
+    gives the same sums as over the call edges, after one deduplication
+    instead of three aggregations.
+    """
+    return (distinct_valid_calls(calls)
+            .select("user_id", F.col("people_id").alias("phone"), "other_mobile",
+                    F.lit(1).cast("bigint").alias("total_cnt")))
+
+
 def call_links(calls: DataFrame) -> DataFrame:
     """(user_id, phone, other_mobile) of every valid call, repeats kept.
 

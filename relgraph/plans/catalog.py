@@ -177,6 +177,12 @@ def edge_call(spark: SparkSession, root: str) -> DataFrame:
     return C.edge_call(call_detail(spark, root))
 
 
+def call_units(spark: SparkSession, root: str) -> DataFrame:
+    # One row per distinct valid call with total_cnt 1, for queries that only
+    # sum total_cnt over groups of whole caller pairs.
+    return C.call_units(call_detail(spark, root))
+
+
 def call_links(spark: SparkSession, root: str) -> DataFrame:
     # Endpoints of the call edges with repeats, for queries that deduplicate
     # them anyway and read no call metric.
@@ -274,7 +280,7 @@ def user_loan_features(spark: SparkSession, root: str) -> DataFrame:
     # the vertex table's own distinct (one more shuffle) is not needed.
     users = edge_custinfo(spark, root).select("userid").unionByName(edge_order(spark, root).select("userid"))
     return I.user_loan_features(users, loan_order(spark, root), edge_custinfo(spark, root),
-                                edge_contact(spark, root), edge_call(spark, root))
+                                edge_contact(spark, root), call_units(spark, root))
 
 
 def city_loan_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +288,7 @@ def city_loan_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_called_numbers(spark: SparkSession, root: str) -> DataFrame:
-    return I.top_called_numbers(edge_call(spark, root))
+    return I.top_called_numbers(call_units(spark, root))
 
 
 def mutual_contacts(spark: SparkSession, root: str) -> DataFrame:

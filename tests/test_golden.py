@@ -221,3 +221,12 @@ def test_call_links_hold_exactly_the_call_edge_keys(spark, request, folder):
     root = request.getfixturevalue(folder)
     keys = catalog.edge_call(spark, root).select("user_id", "phone", "other_mobile")
     assert bag(catalog.call_links(spark, root).distinct().collect()) == bag(keys.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_call_units_sum_to_the_call_edge_counts(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    keys = ["user_id", "phone", "other_mobile"]
+    summed = catalog.call_units(spark, root).groupBy(*keys).agg(F.sum("total_cnt").alias("total_cnt"))
+    edges = catalog.edge_call(spark, root).select(*keys, "total_cnt")
+    assert bag(summed.collect()) == bag(edges.collect())
