@@ -65,6 +65,26 @@ def graph_nodes(userid: DataFrame, orderid: DataFrame, phone: DataFrame) -> Data
             .unionByName(label_nodes(phone, PHONE)))
 
 
+def edge_graph_nodes(custinfo: DataFrame, order: DataFrame, contact: DataFrame, call: DataFrame) -> DataFrame:
+    """``graph_nodes`` of the vertex tables of these edges, built straight from the edges.
+
+    Every endpoint is tagged with its label in one pass over each edge table
+    (an ``inline`` of one struct per endpoint) and a single distinct on
+    (label, number) replaces the three vertex distincts.
+    """
+    def tagged(df: DataFrame, ends: list[tuple[str, str]]) -> DataFrame:
+        structs = [F.struct(F.lit(label).alias("label"), F.col(c).cast("string").alias("number"))
+                   for label, c in ends]
+        return df.select(F.inline(F.array(*structs)))
+
+    keys = (tagged(custinfo, [(USERID, "userid"), (PHONE, "phone")])
+            .unionByName(tagged(order, [(USERID, "userid"), (ORDERID, "orderid")]))
+            .unionByName(tagged(contact, [(PHONE, "phone"), (PHONE, "contact_phone")]))
+            .unionByName(tagged(call, [(PHONE, "phone"), (PHONE, "other_mobile")])))
+    return (keys.where(F.col("number").isNotNull()).distinct()
+            .select(F.concat(F.col("label"), F.lit(":"), F.col("number")).alias("id"), "label", "number"))
+
+
 def keep_linked(rows: DataFrame, nodes: DataFrame | None) -> DataFrame:
     """Rows whose ``src`` and ``dst`` ids are both node ids (two left-semi joins).
 

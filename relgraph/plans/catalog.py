@@ -204,7 +204,8 @@ def vertex_phone(spark: SparkSession, root: str) -> DataFrame:
 # Graph ------------------------------------------------------------------------
 
 def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return G.graph_nodes(vertex_userid(spark, root), vertex_orderid(spark, root), vertex_phone(spark, root))
+    return G.edge_graph_nodes(edge_custinfo(spark, root), edge_order(spark, root), edge_contact(spark, root),
+                              call_links(spark, root))
 
 
 def link_custinfo(spark: SparkSession, root: str) -> DataFrame:

@@ -230,3 +230,13 @@ def test_call_units_sum_to_the_call_edge_counts(spark, request, folder):
     summed = catalog.call_units(spark, root).groupBy(*keys).agg(F.sum("total_cnt").alias("total_cnt"))
     edges = catalog.edge_call(spark, root).select(*keys, "total_cnt")
     assert bag(summed.collect()) == bag(edges.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_edge_graph_nodes_equal_nodes_of_the_vertex_tables(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    cust, order, contact = (catalog.edge_custinfo(spark, root), catalog.edge_order(spark, root),
+                            catalog.edge_contact(spark, root))
+    call = catalog.edge_call(spark, root)
+    general = G.graph_nodes(E.vertex_userid(cust, order), E.vertex_orderid(order), E.vertex_phone(cust, contact, call))
+    assert bag(G.edge_graph_nodes(cust, order, contact, call).collect()) == bag(general.collect())
