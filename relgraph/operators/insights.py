@@ -222,13 +222,18 @@ def top_called_numbers(call: DataFrame, top: int = 20) -> DataFrame:
 
 
 def mutual_contacts(contact: DataFrame) -> DataFrame:
-    """Unordered phone pairs that list each other, with the row count in each direction."""
-    directed = contact.groupBy("phone", "contact_phone").agg(F.count(F.lit(1)).alias("n"))
-    ab = directed.where(F.col("phone") < F.col("contact_phone")).select(
-        F.col("phone").alias("phone_a"), F.col("contact_phone").alias("phone_b"), F.col("n").alias("n_ab"))
-    ba = directed.where(F.col("phone") > F.col("contact_phone")).select(
-        F.col("contact_phone").alias("phone_a"), F.col("phone").alias("phone_b"), F.col("n").alias("n_ba"))
-    return ab.join(ba, ["phone_a", "phone_b"]).select("phone_a", "phone_b", "n_ab", "n_ba")
+    """Unordered phone pairs that list each other, with the row count in each direction.
+
+    One aggregation on the ordered pair (phone_a < phone_b) counts the rows of
+    each direction, so the contact edges are read once and shuffled once.
+    """
+    a, b = F.col("phone"), F.col("contact_phone")
+    forward = F.count(F.when(a < b, F.lit(1))).alias("n_ab")
+    backward = F.count(F.when(a > b, F.lit(1))).alias("n_ba")
+    return (contact.where(a.isNotNull() & b.isNotNull() & (a != b))
+            .groupBy(F.least(a, b).alias("phone_a"), F.greatest(a, b).alias("phone_b"))
+            .agg(forward, backward)
+            .where((F.col("n_ab") > 0) & (F.col("n_ba") > 0)))
 
 
 def contact_call_overlap(call: DataFrame, contact: DataFrame) -> DataFrame:
