@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from relgraph.llm.text import stored, words_of
+from relgraph.llm.text import free_name, stored, words_of
 
 MIN_WORDS = 50
 #: Below this many words the common words of a text are too few to compare.
@@ -75,7 +75,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     lines = F.filter(F.split("text", "\n", -1), lambda x: F.btrim(x, F.lit(" \t\n\x0b\f\r")) != "")
     common = F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(*COMMON_WORDS))
     counted = split.select(
-        "doc_id", "lang", F.size("words").alias("n_words"), word_chars.alias("word_chars"),
+        "doc_id", "lang", F.xxhash64("text").alias("text_code"), F.size("words").alias("n_words"), word_chars.alias("word_chars"),
         _repeat_words(F.col("words")).alias("n_repeat_words"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", "").alias("rest"),
@@ -84,7 +84,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     listed = [(F.length("common") - F.length(F.replace("common", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)
               for w in COMMON_WORDS]
     return counted.select(
-        "doc_id", "lang", *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_dup_lines", "n_repeat_words")],
+        "doc_id", "lang", "text_code", *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_dup_lines", "n_repeat_words")],
         symbols.cast("long").alias("n_symbols"),
         F.array(F.length("rest"), upper, digits, symbols).alias("marks"), F.array(*listed).alias("listed")
     ).select(
@@ -119,7 +119,7 @@ def language_references(measured: DataFrame) -> list[Row]:
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     lang_col: str = "lang") -> DataFrame:
+                     lang_col: str = "lang", with_text_code: bool = False) -> DataFrame:
     """Counts and verdict of the quality rules for every document.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -145,4 +145,13 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             & (F.coalesce("common_distance", F.lit(0.0)) <= MAX_COMMON_WORD_DISTANCE))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & near).alias("kept"),
-                         "character_distance", "common_distance")
+                         "character_distance", "common_distance", *(["text_code"] if with_text_code else []))
+
+
+def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The documents that the quality rules keep, all columns unchanged."""
+    gone_id, gone_code = free_name(docs, "gone_id"), free_name(docs, "gone_code")
+    gone = (quality_verdicts(docs, id_col, text_col, lang_col, with_text_code=True).where("not kept")
+            .select(F.col("doc_id").alias(gone_id), F.col("text_code").alias(gone_code)))
+    same_text = F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == gone[gone_code]
+    return docs.join(gone, docs[id_col].eqNullSafe(gone[gone_id]) & same_text, "left_anti")

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgraph.llm import exact_dedup, language_id, lm_score, packing, quality_rules, secret_scan
+from relgraph.llm import (exact_dedup, language_id, line_dedup, lm_score, ngram_join, packing, piece_codec,
+                          quality_ranker, quality_rules, secret_scan)
 from relgraph.llm.text import fold
 
 PIECES = "piece_bpe_32k.model"
@@ -29,6 +30,11 @@ def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
+def find_copied_lines(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its lines that repeat an earlier line up to two edits."""
+    return line_dedup.copied_lines(read_documents(spark, root))
+
+
 def identify_language(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; one fold in four is held out of the labelled texts."""
     held_out = fold(F.col("doc_id"), 4) == 2
@@ -54,3 +60,22 @@ def find_exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts, digest and spans."""
     return secret_scan.scan_secrets(read_documents(spark, root))
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and the text that decoding them gives back."""
+    encoded = piece_codec.encode_documents(read_documents(spark, root), tokenizer_file(PIECES))
+    return piece_codec.decode_documents(encoded, tokenizer_file(PIECES))
+
+
+def rank_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; one fold in three is held out of the labels."""
+    held_out = fold(F.col("doc_id"), 3) == 1
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(~held_out)
+    scored = quality_ranker.quality_scores(read_documents(spark, root), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def link_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its number of five-word shingles and its group of near copies."""
+    return ngram_join.near_copies(read_documents(spark, root))
