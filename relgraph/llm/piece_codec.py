@@ -56,13 +56,13 @@ class PieceCodec:
     def stream(self, text: str, window: int | None = None) -> Iterator[list[int]]:
         """Ids of the best-scoring segmentation, given out piece by piece as they are decided.
 
-        Of equal paths the one whose last piece starts first wins.  ``window`` is how many
+        Of equal paths the one with the shortest last piece wins, which lets paths meet early.  ``window`` is how many
         undecided characters are held before the paths are compared, by default twice the longest piece.
         """
         window = window or 2 * self.longest
         score: dict[int, float] = {0: 0.0}  # of the best path to each place
         before: dict[int, int] = {}  # where its last piece starts
-        reach, size, decided = self.reach, len(text), 0
+        reach, size, decided, due = self.reach, len(text), 0, window
         for at in range(size):
             so_far = score[at]
             if text[at] not in self.score:
@@ -71,15 +71,17 @@ class PieceCodec:
             for end in range(at + 1, size + 1):
                 if (piece := reach.get(text[at:end])) is None:
                     break
-                if so_far + piece > score.get(end, -np.inf):
+                if so_far + piece >= score.get(end, -np.inf) and piece > -np.inf:
                     score[end], before[end] = so_far + piece, at
-            if at + 1 - decided >= window:
+            if at + 1 - decided >= due:
                 open_ends = {place for place in score if place > at}
                 while len(open_ends) > 1:
                     last = max(open_ends)
                     open_ends.remove(last)
                     open_ends.add(before[last])
                 (meeting,) = open_ends
+                # Paths that stay apart are looked at more and more rarely.
+                due = window if meeting > decided else 2 * due
                 if meeting > decided:
                     yield self._path(text, before, decided, meeting)
                     score = {place: s for place, s in score.items() if place >= meeting}
