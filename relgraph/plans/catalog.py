@@ -22,7 +22,7 @@ from relgraph.operators import relation_model as R
 from relgraph.operators import sketches as S
 from relgraph.plans import jobs as J
 from relgraph.plans import views as V
-from relgraph.session import scratch_path, spread
+from relgraph.session import scratch_path
 from relgraph.sources import folders as FO
 from relgraph.sources import graph_export as X
 from relgraph.sources import synthetic as SY
@@ -51,10 +51,7 @@ def loan_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_info(spark: SparkSession, root: str) -> DataFrame:
-    # Address-book rows carry the heaviest row-level work (name cleaning and
-    # about thirty keyword patterns), so they are spread over all cores when
-    # the stored table has too few splits.
-    return spread(T.scan_contact_info(spark, T.table_path(root, "contact_info")))
+    return T.scan_contact_info(spark, T.table_path(root, "contact_info"))
 
 
 def call_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -144,11 +141,11 @@ def call_pair_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return K.quarantine_contacts(contact_info(spark, root))
+    return J.quarantine(K.quarantine_contacts(contact_info(spark, root)), scratch_path(spark, "quarantine-contacts"))
 
 
 def quarantine_calls(spark: SparkSession, root: str) -> DataFrame:
-    return C.quarantine_calls(call_detail(spark, root))
+    return J.quarantine(C.quarantine_calls(call_detail(spark, root)), scratch_path(spark, "quarantine-calls"))
 
 
 def monthly_call_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +232,10 @@ def match_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return G.merge_graph_nodes(node_store(spark, root), graph_nodes(spark, root), CATALOG_LOAD_TIME)
+    # The given table is only read; the store that is replaced is a copy of it.
+    store = f"{scratch_path(spark, 'store')}/nodes"
+    node_store(spark, root).write.parquet(store)
+    return J.merge_node_store(spark, store, graph_nodes(spark, root), CATALOG_LOAD_TIME)
 
 
 def new_graph_nodes(spark: SparkSession, root: str) -> DataFrame:

@@ -108,6 +108,24 @@ def reload_graph(spark: SparkSession, etl_root: str, graph_root: str, load_time:
     return read_export_counts(spark, graph_root)
 
 
+def quarantine(rejected: DataFrame, path: str) -> DataFrame:
+    """Writes rejected rows with their reasons to a new Parquet folder and returns what it holds."""
+    rejected.write.mode("errorifexists").parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+
+
+def merge_node_store(spark: SparkSession, store: str, nodes: DataFrame, load_time: int) -> DataFrame:
+    """Replaces the Parquet node store at ``store`` by its merge with ``nodes``; returns the new store.
+
+    The merge is written in full beside the store and then takes its place, so
+    a stop before that leaves the old store as it was.  The old one is kept under ``_staging``.
+    """
+    root, _, folder = store.rstrip("/").rpartition("/")
+    old = spark.read.parquet(store)
+    merged = G.merge_graph_nodes(old, nodes, load_time)
+    return spark.read.schema(merged.schema).parquet(FO.Publisher(spark, root).write_parquet(merged, folder))
+
+
 def validate_sources(spark: SparkSession, sources: Sources, quarantine_root: str) -> DataFrame:
     """Counts accepted and rejected rows per source and writes rejected rows with a reason.
 
@@ -134,8 +152,7 @@ def validate_sources(spark: SparkSession, sources: Sources, quarantine_root: str
     rows = []
     for name, bad in rejected.items():
         path = f"{root}/{name}"
-        bad.write.mode("errorifexists").parquet(path)
-        n_bad = spark.read.parquet(path).count()
+        n_bad = quarantine(bad, path).count()
         n_in = totals[name].count()
         rows.append((name, n_in, n_in - n_bad, n_bad))
     return spark.createDataFrame(rows, "table string, rows_in bigint, rows_accepted bigint, rows_rejected bigint")

@@ -52,19 +52,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a table read as too few splits over every core of the session.
-
-    A table stored as a handful of large row groups is scanned by that many
-    tasks, which leaves most cores idle for row-level work such as the
-    phone and name regular expressions.  When the scan has fewer than half as
-    many partitions as the session's default parallelism, the rows are
-    redistributed round-robin; a table stored as many files is left alone, so
-    no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df

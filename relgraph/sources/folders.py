@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 
 # Field written for SQL NULL, so that an empty string survives a round trip.
 NULL_MARK = r"\N"
+# Text that is the mark, or the mark after further backslashes, is written with one backslash more.
+MARK_LIKE = r"^\\+N$"
+# Quoted fields keep white space and line breaks of any kind; rows always end in a line feed.
+EXACT_TEXT = {"encoding": "UTF-8", "lineSep": "\n", "escape": '"', "quote": '"',
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CORRUPT = "_corrupt_record"
 
 
@@ -53,6 +58,22 @@ VERTEX_FOLDERS = (
 FOLDERS = {spec.name: spec for spec in EDGE_FOLDERS + VERTEX_FOLDERS}
 
 
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+
+
+def guard_marks(df: DataFrame) -> DataFrame:
+    """Text equal to the null mark made distinguishable from it."""
+    return df.withColumns({c: F.when(F.col(c).rlike(MARK_LIKE), F.concat(F.lit("\\"), c)).otherwise(F.col(c))
+                           for c in _texts(df)})
+
+
+def unguard_marks(df: DataFrame) -> DataFrame:
+    """Undoes ``guard_marks`` after reading."""
+    return df.withColumns({c: F.when(F.col(c).rlike(MARK_LIKE), F.substr(c, F.lit(2))).otherwise(F.col(c))
+                           for c in _texts(df) if c != CORRUPT})
+
+
 class OutputExistsError(FileExistsError):
     """An output folder exists and the save mode does not allow replacing it."""
 
@@ -100,22 +121,34 @@ class Publisher:
     def final_path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
-    def write(self, df: DataFrame, folder: str, header: bool = False) -> str:
+    def write(self, df: DataFrame, folder: str, header: bool = False, null_mark: str = NULL_MARK) -> str:
         """Writes ``df`` as CSV to a staging folder and moves it to ``folder`` when complete.
 
         An existing folder at the destination is moved into this run's
         staging area first.
         """
         staged = f"{self.run_dir}/new/{folder}"
-        (df.write.mode("errorifexists").option("header", header).option("nullValue", NULL_MARK)
-         .option("encoding", "UTF-8").csv(staged))
+        if null_mark == NULL_MARK:
+            df = guard_marks(df)
+        (df.write.mode("errorifexists").options(**EXACT_TEXT).option("header", header).option("nullValue", null_mark)
+         .csv(staged))
+        return self._publish(staged, folder)
+
+    def write_parquet(self, df: DataFrame, folder: str) -> str:
+        """Like ``write``, as Parquet."""
+        staged = f"{self.run_dir}/new/{folder}"
+        df.write.mode("errorifexists").parquet(staged)
+        return self._publish(staged, folder)
+
+    def _publish(self, staged: str, folder: str) -> str:
         final = self.final_path(folder)
         if exists(self.spark, final):
             _rename(self.spark, final, f"{self.run_dir}/replaced/{folder}")
         _rename(self.spark, staged, final)
         return final
 
-    def write_all(self, parts: list[tuple[DataFrame, str]], header: bool = False) -> list[str]:
+    def write_all(self, parts: list[tuple[DataFrame, str]], header: bool = False,
+                  null_mark: str = NULL_MARK) -> list[str]:
         """Writes several independent tables at once, one Spark job each.
 
         The jobs are submitted together, so a small table runs in the slots a
@@ -125,7 +158,7 @@ class Publisher:
         if not parts:
             return []
         with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-            futures = [pool.submit(self.write, df, folder, header) for df, folder in parts]
+            futures = [pool.submit(self.write, df, folder, header, null_mark) for df, folder in parts]
             return [f.result() for f in futures]
 
 
@@ -146,11 +179,10 @@ def read_folder(spark: SparkSession, path: str, spec: FolderSpec, keep_corrupt:
     """
     ddl = spec.ddl + (f", {CORRUPT} string" if keep_corrupt else "")
     reader = (spark.read.schema(ddl).option("header", False).option("nullValue", NULL_MARK)
-              .option("emptyValue", "").option("multiLine", True).option("encoding", "UTF-8")
-              .option("mode", "PERMISSIVE"))
+              .options(**EXACT_TEXT).option("emptyValue", "").option("multiLine", True).option("mode", "PERMISSIVE"))
     if keep_corrupt:
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
-    return reader.csv(path)
+    return unguard_marks(reader.csv(path))
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, mode: str = "errorifexists",

@@ -20,12 +20,12 @@ once complete, and a batch replayed after a failure finds its delta already
 published and skips it, so results are exactly once.  Months are plain keys
 of the totals, so a record 200 days late simply revises its month.
 
-The deduplication state is bounded by an event-time watermark on the parsed
-start time: a call key is forgotten once the newest start seen is more than
-``late_limit`` past it, and a record that late is dropped.  The default limit
-of 366 days is well beyond the 200 days records may lag.  Starts that no
-known layout reads carry a NULL event time; they are never late and their
-keys are kept.
+By default every call key is remembered, so no late record is lost or counted
+twice.  With a ``late_limit`` the state is bounded by an event-time watermark on
+the parsed start time instead: a key is forgotten once the newest start seen is more
+than that past it, and a record that late is dropped.  That suits only sources with a
+known lateness and sane clocks.  Starts that no known layout reads carry a NULL
+event time; they are never late and their keys are kept.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ from relgraph.operators.calls import CALL_KEY, PAIR_KEY, valid_calls
 from relgraph.sources import folders as FO
 from relgraph.sources.tables import CALL_DETAIL
 
-# How far behind the newest start a record may arrive and still be counted.
-LATE_LIMIT = "366 days"
+# How far behind the newest start a record may arrive and still be counted; None: any.
+LATE_LIMIT = None
 MONTHLY_SCHEMA = ("user_id bigint, people_id string, other_mobile string, yearmonth int, "
                   "cnt bigint, call_time double, timed bigint")
 
@@ -141,7 +141,7 @@ def _fold_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id:
 
 
 def first_calls(calls: DataFrame, late_limit: str | None = LATE_LIMIT) -> DataFrame:
-    """The first copy of every valid call in a call stream, with state bounded by ``late_limit``.
+    """The first copy of every valid call in a call stream; ``late_limit`` bounds the state.
 
     The event time is a function of ``call_start``, which is part of the call
     key, so adding it to the deduplication key changes nothing but lets the

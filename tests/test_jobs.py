@@ -7,11 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from relgraph.operators import contacts as K
 from relgraph.plans import catalog
 from relgraph.plans import jobs as J
+from relgraph.session import scratch_path
 from relgraph.sources import folders as FO
 from relgraph.sources import synthetic as SY
-from relgraph.sources.tables import read_sources
+from relgraph.sources.tables import read_sources, table_path
 from tests.compare import bag
 
 
@@ -115,3 +117,19 @@ def test_generators_ignore_partitioning(spark):
     a = SY.gen_call_detail(spark, 20, 30, 9).collect()
     b = SY.gen_call_detail(spark, 20, 30, 9).repartition(7).collect()
     assert bag(a) == bag(b)
+
+
+def test_node_store_is_replaced_as_a_whole(spark, sf0001):
+    store = f"{scratch_path(spark, 'store-test')}/nodes"
+    spark.read.parquet(table_path(sf0001, "node_store")).write.parquet(store)
+    nodes = catalog.graph_nodes(spark, sf0001)
+    merged = {tuple(r) for r in J.merge_node_store(spark, store, nodes, 5).collect()}
+    assert merged == {tuple(r) for r in spark.read.parquet(store).collect()}
+    assert merged == {tuple(r) for r in J.merge_node_store(spark, store, nodes, 9).collect()}
+
+
+def test_quarantined_rows_are_written_with_their_reasons(spark, odd):
+    path = scratch_path(spark, "quarantine-test")
+    rejected = K.quarantine_contacts(catalog.contact_info(spark, odd))
+    assert J.quarantine(rejected, path).count() == rejected.count() > 0
+    assert spark.read.parquet(path).where("reason is null").isEmpty()
