@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from relgraph.llm.text import stored
 
 #: Pivots of a key, and rounds of comparing with pivots before all pairs left are compared.
-PIVOTS, PIVOT_ROUNDS = 2, 4
+PIVOTS, PIVOT_ROUNDS = 8, 1
 #: Up to so many pairs for each entry all are compared at once.
 PAIRS_PER_ENTRY = 10
 
