@@ -227,6 +227,15 @@ def lowest_ids(n: int, alike) -> list[int]:
     return group
 
 
+def test_set_sketches_differ_in_no_more_bits_than_the_sets_in_ngrams():
+    draw = np.random.default_rng(7)
+    for apart in (0, 1, 5, 40, 900):
+        shared, one, other = (np.unique(draw.integers(-2**63, 2**63, n)) for n in (300, apart, apart // 2))
+        sketches = [np.array(ngram_join.set_sketch(np.concatenate([shared, own]))) for own in (one, other)]
+        bits = np.bitwise_count((sketches[0] ^ sketches[1]).view(np.uint64)).sum()
+        assert min(apart, 1) <= bits <= len(one) + len(other)
+
+
 def test_near_copies(spark):
     texts = ODD + invented_texts(150, 5)
     sets = []
