@@ -77,6 +77,15 @@ def within(one: str, other: str, edits: int = EDITS) -> bool:
     return distance - (up & beyond).bit_count() + (down & beyond).bit_count() <= edits
 
 
+def character_bits(line: str) -> int:
+    """One bit per bucket of characters: whether the line has an odd number of them.
+
+    An edit changes two bits at most.
+    """
+    characters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) % np.uint64(64)
+    return int(np.bitwise_xor.reduce(np.uint64(1) << characters).view(np.int64))
+
+
 def split_lines(docs: DataFrame, least: int) -> DataFrame:
     """Every long line (doc_id, row, line, code, check, text); ``text`` is given once in a batch, then null.
 
@@ -136,7 +145,16 @@ def copied_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     entries = stored(shared_segments(lines, edits), "segments")
 
     wanted = lines.where("text is not null").join(entries.select(F.col("row").alias("code")).distinct(), "code")
-    known = stored(wanted.groupBy("code").agg(F.first("text").alias("text")), "candidates")
+    bits_of = F.pandas_udf(lambda texts: texts.map(character_bits), "long")
+    known = stored(wanted.groupBy("code").agg(F.first("text").alias("text")).withColumn("bits", bits_of("text")),
+                   "candidates")
+    entries = entries.join(known.select(F.col("code").alias("row"), "bits"), "row")
+    known = known.drop("bits")
+
+    def may_fit(one: dict[str, np.ndarray], other: dict[str, np.ndarray]) -> np.ndarray:
+        """Whether one of the two has the key as its own segment, and few characters tell them apart."""
+        apart = np.bitwise_count((one["bits"] ^ other["bits"]).view(np.uint64))
+        return (one["own"] | other["own"]) & (apart <= 2 * edits)
 
     def verify(pairs: DataFrame) -> DataFrame:
         def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,7 +164,7 @@ def copied_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return (pairs.join(known.toDF("a", "one"), "a").join(known.toDF("b", "other"), "b")
                 .mapInPandas(check, "a long, b long"))
 
-    groups = link(entries, lambda one, other: one["own"] | other["own"], verify)
+    groups = link(entries, may_fit, verify)
     # A line that was never compared is alone with its exact copies, which both codes tell.
     kinds = lines.drop("text").join(groups.toDF("code", "grp"), "code", "left").withColumns({
         "check": F.when(F.col("grp").isNull(), F.col("check")).otherwise(0), "grp": F.coalesce("grp", "code")})

@@ -249,6 +249,16 @@ def test_near_copies(spark):
     assert [rows[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_an_edit_changes_two_character_bits_at_most():
+    draw = random.Random(8)
+    for _ in range(300):
+        line = "".join(draw.choices("abc XYZ019é☃", k=30))
+        at = draw.randrange(30)
+        edited = line[:at] + draw.choice(["", "q", f"q{line[at]}"]) + line[at + 1:]
+        apart = np.array([line_dedup.character_bits(line) ^ line_dedup.character_bits(edited)]).view(np.uint64)
+        assert np.bitwise_count(apart)[0] <= 2
+
+
 def test_copied_lines(spark):
     draw = random.Random(6)
     lines = ["".join(draw.choices("abc de", k=40)) for _ in range(15)]
