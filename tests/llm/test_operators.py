@@ -217,6 +217,15 @@ def test_ranker_separates_held_out_texts(spark):
     assert len(rows) == 200 + len(ODD) and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_distinct_words_are_counted_in_the_whole_text():
+    varied, draw = [f"w{i}" for i in range(200)], random.Random(9)
+    for words in ([], ["a"], ["a"] * 3, varied, varied + ["a", "b"] * 300, draw.choices(varied, k=777)):
+        windows = [words[i:i + 200] for i in range(max(len(words) - 199, 1))]
+        expected = np.mean([len(set(w)) / max(len(w), 1) for w in windows])
+        got = quality_ranker.measures(" ".join(words))[quality_ranker.MEASURES.index("distinct")]
+        assert got == pytest.approx(expected)
+
+
 def lowest_ids(n: int, alike) -> list[int]:
     """Smallest index that links lead to, by comparing all pairs."""
     group = list(range(n))
