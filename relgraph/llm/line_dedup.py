@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from relgraph.llm.linking import link
 from relgraph.llm.text import id_and_text, stored
 
-#: Most edits between copies, and the length from which on lines are compared.
+#: Most edits between copies, and the length from which on lines that are not equal are compared.
 EDITS = 2
 MIN_CHARS = 24
 
@@ -87,8 +87,9 @@ def character_bits(line: str) -> int:
 
 
 def split_lines(docs: DataFrame, least: int) -> DataFrame:
-    """Every long line (doc_id, row, line, code, check, text); ``text`` is given once in a batch, then null.
+    """Every line that is not blank (doc_id, row, line, code, check, text).
 
+    ``text`` is given once in a batch, then null; lines under ``least`` characters have none.
     One more row for each document, without a code, has its number of lines in ``line``.
     """
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,9 +99,10 @@ def split_lines(docs: DataFrame, least: int) -> DataFrame:
                 split_text = text.split("\n")
                 rows.append((doc_id, row, len(split_text), None, None, None))
                 for number, line in enumerate(split_text):
-                    if len(line := line.strip()) >= least:
+                    if line := line.strip():
                         code = code_of(line)
-                        rows.append((doc_id, row, number, code, code_of(line, 1), None if code in seen else line))
+                        given = len(line) < least or code in seen
+                        rows.append((doc_id, row, number, code, code_of(line, 1), None if given else line))
                         seen.add(code)
             out = pd.DataFrame(rows, columns=["doc_id", "row", "line", "code", "check", "text"], dtype=object)
             yield out.astype({"row": "int64", "line": "int32", "code": "Int64", "check": "Int64"})
@@ -135,8 +137,8 @@ def copied_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns doc_id, n_lines, n_copied, copied (line numbers from 0).  Lines count as
     copies when a chain of steps of at most ``edits`` edits joins them, white space around them
-    aside; earlier means a smaller id, then a smaller line number.  Lines under ``min_chars`` characters are never
-    copies.  Null and empty texts have one empty line; of repeated rows one keeps its
+    aside; earlier means a smaller id, then a smaller line number.  Lines under ``min_chars`` characters are
+    copies only of equal lines, blank lines never.  Null and empty texts have one empty line; of repeated rows one keeps its
     lines; an empty table gives an empty result.
     """
     texts = id_and_text(docs, id_col, text_col)

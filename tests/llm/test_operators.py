@@ -272,9 +272,10 @@ def test_copied_lines(spark):
     draw = random.Random(6)
     lines = ["".join(draw.choices("abc de", k=40)) for _ in range(15)]
     lines += [x[:9] + "z" + x[9 + k:] for x in lines for k in (0, 1, 4)]
-    texts = ["\n".join(draw.choices(lines, k=4)) for _ in range(25)] + ODD
+    lines += ["All rights reserved.", "All rights reserved", "}", "x" * 23, "x" * 24, " "]
+    texts = ["\n".join(draw.choices(lines, k=4)) for _ in range(25)] + ["}\n\n}", "All rights reserved. "] * 2 + ODD
     flat = [(i, k, x.strip()) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n"))]
-    flat = [x for x in flat if len(x[2]) >= line_dedup.MIN_CHARS]
+    flat = [x for x in flat if x[2]]
 
     def distance(one: str, other: str) -> int:
         row = list(range(len(other) + 1))
@@ -284,9 +285,9 @@ def test_copied_lines(spark):
                 row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
         return row[-1]
 
-    short = lambda x: len(x) < 100
+    compared = lambda x: line_dedup.MIN_CHARS <= len(x) < 100
     group = lowest_ids(len(flat), lambda i, j: flat[i][2] == flat[j][2] or (
-        short(flat[i][2]) and short(flat[j][2]) and distance(flat[i][2], flat[j][2]) <= 2))
+        compared(flat[i][2]) and compared(flat[j][2]) and distance(flat[i][2], flat[j][2]) <= 2))
     expected = {i: [] for i in range(len(texts))}
     for at, (i, k, _) in enumerate(flat):
         if group[at] != at:
