@@ -2,7 +2,8 @@
 
 Two histograms describe a document: its characters by class, and its words by
 which common function word they are.  The same histograms, summed per language over all
-documents, are the references; the distance is Jensen-Shannon's.
+documents, are the references; the distance is Jensen-Shannon's.  Large languages are references for every
+document, the others for their own.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ MIN_WORDS = 50
 MIN_WORDS_FOR_COMMON = 100
 MAX_CHARACTER_DISTANCE = 0.3
 MAX_COMMON_WORD_DISTANCE = 0.4
-#: A language is a reference if it has at least this share of the documents.
+#: A language is a reference for every document if it has at least this share of the documents.
 MIN_LANGUAGE_SHARE = 0.01
+#: Any other is one for its own documents from this many words on; fewer tell more of single texts than of the language.
+MIN_REFERENCE_WORDS = 100_000
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -95,27 +98,36 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         .alias("common")).drop("marks", "listed")
 
 
-def divergence(left: Column, right: list[float]) -> Column:
-    """Jensen-Shannon distance (base 2, 0 to 1) of a histogram from a reference."""
-    total, weight = F.aggregate(left, F.lit(0.0), lambda a, x: a + x), sum(right)
+def shares(histogram: Column) -> Column:
+    """The parts of a histogram, which add up to 1."""
+    total = F.aggregate(histogram, F.lit(0.0), lambda a, x: a + x)
+    return F.transform(histogram, lambda x: x / total)
+
+
+def divergence(left: Column, right: Column) -> Column:
+    """Jensen-Shannon distance (base 2, 0 to 1) of a histogram from the shares of a reference."""
     part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
-    terms = F.zip_with(F.transform(left, lambda x: x / total), F.array(*(F.lit(x / weight) for x in right)),
+    terms = F.zip_with(shares(left), right,
                        lambda p, q: (part(p, (p + q) / 2) + part(q, (p + q) / 2)) / 2)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def language_references(measured: DataFrame) -> list[Row]:
-    """Summed histograms of every language with enough documents: at most one row per ``MIN_LANGUAGE_SHARE``.
+def language_references(measured: DataFrame) -> tuple[list[Row], DataFrame]:
+    """Summed histograms of the languages: those with ``MIN_LANGUAGE_SHARE`` of the documents, and all others.
 
-    Texts that fail the basic rules do not count.
+    Texts that fail the basic rules do not count.  The others (lang, own_characters, own_common) are given as
+    shares, and only from ``MIN_REFERENCE_WORDS`` words on.
     """
     def summed(name: str, bins: int) -> Column:
         return F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(bins))).alias(name)
 
-    rows = (measured.where("not base_failed").groupBy("lang")
-            .agg(F.count(F.lit(1)).alias("n"), summed("characters", 5), summed("common", len(COMMON_WORDS) + 1)))
-    total = rows.agg(F.sum("n").alias("total"))
-    return rows.join(F.broadcast(total), F.col("n") >= MIN_LANGUAGE_SHARE * F.col("total")).collect()
+    rows = stored(measured.where("not base_failed").groupBy("lang")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("n_words"), summed("characters", 5),
+                       summed("common", len(COMMON_WORDS) + 1)), "languages")
+    least = MIN_LANGUAGE_SHARE * (rows.agg(F.sum("n")).first()[0] or 0)
+    others = rows.where((F.col("n") < least) & (F.col("n_words") >= MIN_REFERENCE_WORDS)).select(
+        "lang", shares(F.col("characters")).alias("own_characters"), shares(F.col("common")).alias("own_common"))
+    return rows.where(F.col("n") >= least).collect(), others
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -125,23 +137,34 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, character_distance, common_distance.  A text fails outright with under 50
     words or with over half of its words in repeated three-word windows.  Any other
-    is kept unless one of its histograms is far from those of every language.  ``lang_col`` only
+    is kept unless one of its histograms is far from those of its own and of every large language.  A language with
+    too few words to be a reference leaves its texts to the first two rules, without distances.  ``lang_col`` only
     groups the references; a null language is a group of its own.  Null and empty texts
     fail; repeated rows are judged each for itself; an empty table gives an empty result.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stored(measure(docs, id_col, text_col, lang_col).withColumn("base_failed", failed), "measures")
-    references = language_references(measured)
+    large, others = language_references(measured)
+    in_large = F.lit(False)
+    for language in large:
+        in_large |= F.col("lang").eqNullSafe(language["lang"])
+    # Only texts of small languages are joined, so no language fills a task.
+    other = others.withColumnRenamed("lang", "own_lang")
+    compared = (measured.where(~in_large).join(other, F.col("lang").eqNullSafe(F.col("own_lang")), "left").drop("own_lang")
+                .withColumn("has_reference", F.col("own_common").isNotNull())
+                .unionByName(measured.where(in_large).withColumn("has_reference", F.lit(True)), allowMissingColumns=True))
 
     def nearest(name: str) -> Column:
-        apart = [divergence(F.col(name), r[name]) for r in references]
-        return F.array_min(F.array(*apart)) if apart else F.lit(0.0)
-
-    judged = measured.withColumns({
-        "character_distance": F.when(~F.col("base_failed"), nearest("characters")),
-        "common_distance": F.when(~F.col("base_failed") & (F.col("n_words") >= MIN_WORDS_FOR_COMMON), nearest("common")),
+        apart = [divergence(F.col(name), F.array(*(F.lit(x / sum(r[name])) for x in r[name]))) for r in large]
+        own = F.when(F.col(f"own_{name}").isNotNull(), divergence(F.col(name), F.col(f"own_{name}")))
+        return F.array_min(F.array(*apart, own))
+
+    judging = ~F.col("base_failed") & F.col("has_reference")
+    judged = compared.withColumns({
+        "character_distance": F.when(judging, nearest("characters")),
+        "common_distance": F.when(judging & (F.col("n_words") >= MIN_WORDS_FOR_COMMON), nearest("common")),
     })
-    near = ((F.col("character_distance") <= MAX_CHARACTER_DISTANCE)
+    near = ((F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE)
             & (F.coalesce("common_distance", F.lit(0.0)) <= MAX_COMMON_WORD_DISTANCE))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & near).alias("kept"),

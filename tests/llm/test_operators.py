@@ -94,6 +94,22 @@ def test_quality_counts_and_verdicts(spark):
     assert all(got[i]["kept"] for i in range(20) if not got[i]["base_failed"])
 
 
+def test_texts_of_small_languages_are_not_held_against_large_ones(spark):
+    draw = random.Random(10)
+
+    def prose(letters: str, n: int) -> str:
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(n))
+
+    # Random letters stand for texts: many in one language, ten long ones in Arabic, one in Korean.
+    texts = [prose("abcdefgh", 60) for _ in range(1200)] + [prose("ابتثجحخد", 11_000) for _ in range(10)]
+    texts += [prose("가나다라마바사", 200), prose("#*$%", 200), prose("#*$%", 200), "가나 " * 60]
+    langs = ["en"] * 1200 + ["ar"] * 10 + ["ko", "ar", "en", "ko"]
+    rows = {r["doc_id"]: r for r in quality_rules.quality_verdicts(table(spark, texts, langs)).collect()}
+    assert len(rows) == len(texts) and all(rows[i]["kept"] for i in range(1211))
+    assert rows[1200]["character_distance"] < 0.1 and rows[1210]["character_distance"] is None
+    assert not any(rows[i]["kept"] for i in (1211, 1212, 1213))
+
+
 def test_secrets_are_found_and_masked(spark):
     # All credentials here are made up for the test.
     body = "A1b2C3d4E5" * 3
