@@ -74,7 +74,11 @@ def calls_by_month(calls: DataFrame) -> DataFrame:
     A NULL people_id or month forms its own group; ``call_time`` is NULL when no
     duration reads as a number.
     """
-    distinct_calls = distinct_valid_calls(calls)
+    return monthly_totals(distinct_valid_calls(calls))
+
+
+def monthly_totals(distinct_calls: DataFrame) -> DataFrame:
+    """``calls_by_month`` of calls that are valid and distinct already."""
     return (distinct_calls
             .select(*PAIR_KEY, year_month("call_start").alias("yearmonth"),
                     read_decimal_number("call_seconds").alias("seconds"))

@@ -18,7 +18,7 @@ largest table of the graph, are skipped with the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.functions.numbers import read_integer
@@ -170,6 +170,29 @@ def graph_relationships(custinfo: DataFrame, order: DataFrame, contact: DataFram
     return keep_linked(rows, nodes)
 
 
+def relationship_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The relationships that two graphs hold in different number, nulls being equal.
+
+    Returns action (``create`` if the new graph has more of them, ``delete`` if fewer), copies (how many) and the
+    relationship's columns.  create_time is the load time but for contacts, so it is compared only there and null
+    elsewhere.  Sums of call hours depend on the order of adding: hours count as equal within a relative 1e-9.
+    Equal relationships are counted before they are put in order by hours, so copies never meet in one task.
+    """
+    columns = [c for c, _ in RELATIONSHIP_COLUMNS]
+    same = [c for c in columns if c != "month_call_hours"]
+    time = F.when(F.col("type") == CONTACT_TYPE, F.col("create_time"))
+    rows = old.withColumn("n", F.lit(-1)).unionByName(new.withColumn("n", F.lit(1))).withColumn("create_time", time)
+    hours = F.col("month_call_hours")
+    in_order = Window.partitionBy(*same).orderBy(hours.asc_nulls_first())
+    before = F.lag(hours).over(in_order)
+    apart = F.coalesce(hours - before > F.greatest(F.abs(hours), F.abs(before)) * 1e-9, hours.isNotNull())
+    counted = (rows.groupBy(*columns).agg(F.sum("n").alias("n"))
+               .withColumn("apart", apart.cast("int")).withColumn("step", F.sum("apart").over(in_order))
+               .groupBy(*same, "step").agg(F.sum("n").alias("n"), F.max(hours).alias("month_call_hours")))
+    return counted.where("n != 0").select(F.when(F.col("n") > 0, "create").otherwise("delete").alias("action"),
+                                          F.abs("n").alias("copies"), *columns)
+
+
 def match_nodes(nodes: DataFrame, label: str, equals: dict[str, str],
                 columns: tuple[str, ...] = ("id", "label", "number")) -> DataFrame:
     """Nodes of ``label`` whose properties equal ``equals`` exactly; returns ``columns``."""

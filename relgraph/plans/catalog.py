@@ -18,8 +18,11 @@ from relgraph.operators import edges as E
 from relgraph.operators import graph as G
 from relgraph.operators import graph_algorithms as A
 from relgraph.operators import insights as I
+from relgraph.operators import people as P
+from relgraph.operators import point_in_time as PT
 from relgraph.operators import relation_model as R
 from relgraph.operators import sketches as S
+from relgraph.operators import triangles as TR
 from relgraph.plans import jobs as J
 from relgraph.plans import views as V
 from relgraph.session import scratch_path
@@ -40,6 +43,8 @@ OWN_NODES = None
 # The node looked up by ``match_nodes``.
 MATCH_LABEL = "PHONE"
 MATCH_NUMBER = "17100001111"
+# The moment from which the catalog forecasts repeat borrowing: 2024-10-01 in China.
+FORECAST_CUTOFF = 1727712000
 
 
 def register_info(spark: SparkSession, root: str) -> DataFrame:
@@ -304,6 +309,34 @@ def users_sharing_contacts(spark: SparkSession, root: str) -> DataFrame:
     return I.users_sharing_contacts(edge_contact(spark, root))
 
 
+# Accounts, numbers and credit risk ----------------------------------------------
+
+def person_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return P.person_accounts(register_info(spark, root), loan_order(spark, root), call_detail(spark, root),
+                             edge_custinfo(spark, root))
+
+
+def phone_directory(spark: SparkSession, root: str) -> DataFrame:
+    return P.phone_directory(edge_contact(spark, root))
+
+
+def contact_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return P.contact_name_variants(edge_contact(spark, root))
+
+
+def order_contact_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return P.order_contact_exposure(loan_order(spark, root), edge_contact(spark, root), edge_custinfo(spark, root))
+
+
+def order_features_at_request(spark: SparkSession, root: str) -> DataFrame:
+    return PT.order_features_at_request(loan_order(spark, root), edge_contact(spark, root), call_detail(spark, root))
+
+
+def repeat_borrower_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return PT.repeat_borrower_forecast(loan_order(spark, root), edge_contact(spark, root), call_detail(spark, root),
+                                       FORECAST_CUTOFF)
+
+
 # Graph algorithms -------------------------------------------------------------
 
 def user_phone_components(spark: SparkSession, root: str) -> DataFrame:
@@ -322,6 +355,10 @@ def phone_k_core(spark: SparkSession, root: str) -> DataFrame:
     return A.phone_k_core(edge_contact(spark, root), call_links(spark, root))
 
 
+def phone_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return TR.phone_clustering(edge_contact(spark, root), call_links(spark, root))
+
+
 def label_propagation_communities(spark: SparkSession, root: str) -> DataFrame:
     return A.label_propagation_communities(edge_contact(spark, root), call_links(spark, root))
 

@@ -118,12 +118,13 @@ def merge_node_store(spark: SparkSession, store: str, nodes: DataFrame, load_tim
     """Replaces the Parquet node store at ``store`` by its merge with ``nodes``; returns the new store.
 
     The merge is written in full beside the store and then takes its place, so
-    a stop before that leaves the old store as it was.  The old one is kept under ``_staging``.
+    a stop before that leaves the old store as it was, and the next merge finishes an exchange that
+    was stopped in between.  The old store is kept under ``_staging``.
     """
     root, _, folder = store.rstrip("/").rpartition("/")
-    old = spark.read.parquet(store)
-    merged = G.merge_graph_nodes(old, nodes, load_time)
-    return spark.read.schema(merged.schema).parquet(FO.Publisher(spark, root).write_parquet(merged, folder))
+    publisher = FO.Publisher(spark, root)
+    merged = G.merge_graph_nodes(spark.read.parquet(store), nodes, load_time)
+    return spark.read.schema(merged.schema).parquet(publisher.write_parquet(merged, folder))
 
 
 def validate_sources(spark: SparkSession, sources: Sources, quarantine_root: str) -> DataFrame:

@@ -5,10 +5,15 @@ renamed into place, so readers never see half of a table: a folder at the
 final path always holds a complete table with Spark's ``_SUCCESS`` marker.
 A folder that is replaced is moved into the run's staging area rather than
 deleted, so nothing outside this run's own files is ever removed.
+
+Putting tables in place takes several renames.  They are written down before the
+first of them, and whoever writes under the same root next carries out what a
+stopped run left undone, so no table is lost or half replaced for good.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -110,42 +115,124 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def _listing(root: str) -> str:
+    return f"{root.rstrip('/')}/_staging/moves"
+
+
+def was_moved(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the moves of this name were written down, and so are or will be carried out."""
+    return any(exists(spark, f"{_listing(root)}/{name}.{state}") for state in ("open", "done"))
+
+
+def move_together(spark: SparkSession, root: str, moves: list[tuple[str, str]], name: str | None = None) -> None:
+    """Carries out all ``moves`` (from, to), even if this run stops half-way.
+
+    The list becomes valid by one rename; before that nothing has moved, after it ``finish_moves`` can do the rest.
+    """
+    path = f"{_listing(root)}/{name or uuid.uuid4().hex}"
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    fs, jpath = _fs(spark, draft)
+    out = fs.create(jpath, False)
+    out.write(bytearray(json.dumps(moves).encode()))
+    out.close()
+    _rename(spark, draft, f"{path}.open")
+    _carry_out(spark, path)
+
+
+def _carry_out(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, f"{path}.open")
+    stream = fs.open(jpath)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    for source, target in json.loads(text):
+        # What was moved before a stop is no longer at its source.
+        if exists(spark, source) and not exists(spark, target):
+            _rename(spark, source, target)
+    _rename(spark, f"{path}.open", f"{path}.done")
+
+
+def finish_moves(spark: SparkSession, root: str) -> None:
+    """Carries out the moves under ``root`` that a stopped run wrote down but did not finish."""
+    fs, jpath = _fs(spark, _listing(root))
+    if fs.exists(jpath):
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.endswith(".open"):
+                _carry_out(spark, f"{_listing(root)}/{name.removesuffix('.open')}")
+
+
 class Publisher:
-    """Writes tables under ``root`` through one staging folder per run."""
+    """Writes tables under ``root`` through one staging folder per run.
+
+    Only one run at a time may write under a root.  A new one first finishes what a stopped one had begun to put in place.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_dir = f"{self.root}/_staging/run-{uuid.uuid4().hex}"
+        finish_moves(spark, self.root)
 
     def final_path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
+    def staged_path(self, folder: str) -> str:
+        return f"{self.run_dir}/new/{folder}"
+
+    def stage(self, df: DataFrame, folder: str, header: bool = False, null_mark: str = NULL_MARK) -> str:
+        """Writes ``df`` as CSV to the staging folder of this run."""
+        if null_mark == NULL_MARK:
+            df = guard_marks(df)
+        staged = self.staged_path(folder)
+        (df.write.mode("errorifexists").options(**EXACT_TEXT).option("header", header).option("nullValue", null_mark)
+         .csv(staged))
+        return staged
+
     def write(self, df: DataFrame, folder: str, header: bool = False, null_mark: str = NULL_MARK) -> str:
         """Writes ``df`` as CSV to a staging folder and moves it to ``folder`` when complete.
 
         An existing folder at the destination is moved into this run's
         staging area first.
         """
-        staged = f"{self.run_dir}/new/{folder}"
-        if null_mark == NULL_MARK:
-            df = guard_marks(df)
-        (df.write.mode("errorifexists").options(**EXACT_TEXT).option("header", header).option("nullValue", null_mark)
-         .csv(staged))
-        return self._publish(staged, folder)
+        self.stage(df, folder, header, null_mark)
+        return self._publish(folder)
 
     def write_parquet(self, df: DataFrame, folder: str) -> str:
         """Like ``write``, as Parquet."""
-        staged = f"{self.run_dir}/new/{folder}"
-        df.write.mode("errorifexists").parquet(staged)
-        return self._publish(staged, folder)
+        df.write.mode("errorifexists").parquet(self.staged_path(folder))
+        return self._publish(folder)
 
-    def _publish(self, staged: str, folder: str) -> str:
+    def replacing(self, folder: str) -> list[tuple[str, str]]:
+        """The moves that put the staged ``folder`` in the place of the published one."""
         final = self.final_path(folder)
-        if exists(self.spark, final):
-            _rename(self.spark, final, f"{self.run_dir}/replaced/{folder}")
-        _rename(self.spark, staged, final)
-        return final
+        away = [(final, f"{self.run_dir}/replaced/{folder}")] if exists(self.spark, final) else []
+        return [*away, (self.staged_path(folder), final)]
+
+    def adding(self, folder: str) -> list[tuple[str, str]]:
+        """The moves that add the part files of the staged ``folder`` to the published one.
+
+        Part files carry the id of the job that wrote them, so names never meet.
+        """
+        staged = self.staged_path(folder)
+        fs, jpath = _fs(self.spark, staged)
+        base = fs.makeQualified(jpath).toString()
+        files, moves = fs.listFiles(jpath, True), []
+        while files.hasNext():
+            found = files.next().getPath()
+            if found.getName().startswith("part-"):
+                inner = found.toString().removeprefix(base).lstrip("/")
+                moves.append((f"{staged}/{inner}", f"{self.final_path(folder)}/{inner}"))
+        return moves
+
+    def _publish(self, folder: str) -> str:
+        move_together(self.spark, self.root, self.replacing(folder))
+        return self.final_path(folder)
+
+    def stage_all(self, parts: list[tuple[DataFrame, str]]) -> None:
+        """Stages several independent tables at once, one Spark job each."""
+        with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+            for future in [pool.submit(self.stage, df, folder) for df, folder in parts]:
+                future.result()
 
     def write_all(self, parts: list[tuple[DataFrame, str]], header: bool = False,
                   null_mark: str = NULL_MARK) -> list[str]:
