@@ -61,3 +61,17 @@ def call_start_time(c: str | Column) -> Column:
     """
     text = _col(c)
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in CALL_START_FORMATS])
+
+
+# A start time in China, written plainly or with its offset: the date, then the time of day.
+CHINA_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?: |T(?=[0-9:]{8}\+))([0-9]{2}:[0-9]{2}:[0-9]{2})(?:(?<=T[0-9:]{8})\+08:00)?\z"
+
+
+def china_seconds(c: str | Column) -> Column:
+    """Epoch seconds of a start text in China time (UTC+8); NULL for other layouts and for dates that do not exist.
+
+    ``2024-03-01 08:00:00`` and ``2024-03-01T08:00:00+08:00`` are the same moment, whatever the session's time zone.
+    """
+    text = _col(c)
+    moment = F.concat(F.regexp_extract(text, CHINA_TIME, 1), F.lit(" "), F.regexp_extract(text, CHINA_TIME, 2), F.lit("+08:00"))
+    return moment.try_cast("timestamp").cast("bigint")
