@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.llm import (exact_dedup, language_id, line_dedup, lm_score, ngram_join, packing, piece_codec,
-                          quality_ranker, quality_rules, secret_scan)
+                          quality_ranker, quality_rules, secret_scan, sharding)
 from relgraph.llm.text import fold
 
 PIECES = "piece_bpe_32k.model"
+SHARDS = 40
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +80,13 @@ def rank_quality(spark: SparkSession, root: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its number of five-word shingles and its group of near copies."""
     return ngram_join.near_copies(read_documents(spark, root))
+
+
+def shuffle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in a random order over 40 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = read_documents(spark, root).select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+                                               F.crc32(text).alias("text_crc32"))
+    dealt = sharding.shuffle_into_shards(sized, SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
