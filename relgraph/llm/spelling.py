@@ -24,6 +24,8 @@ MIN_LETTERS, MIN_COUNT = 5, 3
 #: Letters whose numbers name a word's block, besides its length; about equally frequent in European languages.
 CLASSES = ("ehl", "tnv", "aru", "osc")
 BLOCK_WORDS = 1_000
+#: Blocks that one task compares with their neighbours; tasks are few by size of data, but not by work.
+BLOCKS_PER_TASK = 50
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -69,8 +71,10 @@ def near_pairs(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Places (in ``a``, in ``b``) of words one edit apart; all of ``a`` have one length, all of ``b`` the same or one letter more."""
     (one, size_a, count_a), (other, size_b, count_b) = letters_of(a), letters_of(b)
     longer = int(size_b[0] - size_a[0])
-    squares = (count_a ** 2).sum(1)[:, None] + (count_b ** 2).sum(1)[None, :] - 2 * (count_a @ count_b.T)
-    i, j = np.nonzero(squares == (1 if longer else 2))
+    # |a - b|^2 = |a|^2 - 2ab + |b|^2, as one product of rows with two numbers more.
+    left = np.column_stack([count_a, (count_a ** 2).sum(1), np.ones_like(size_a, np.float32)])
+    right = np.column_stack([-2 * count_b, np.ones_like(size_b, np.float32), (count_b ** 2).sum(1)])
+    i, j = np.divmod(np.flatnonzero(left @ right.T == (1 if longer else 2)), len(b))
     width = int(size_a[0])
     x, y = one[i, :width], other[j]
     same = x == y[:, :width]
@@ -106,9 +110,11 @@ def near_words(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     blocks = stored(word_blocks(words, block_words), "blocks")
     cell = F.col("cell")
     moves = F.array(*[F.array(*[cell[k] + step for k, step in enumerate(move)]) for move in one_edit_moves()])
-    others = blocks.toDF("cell", "other_block", "others", "other_counts")
+    tasks = blocks.count() // BLOCKS_PER_TASK + 1
+    others = blocks.toDF("cell", "other_block", "others", "other_counts").repartition(tasks, "cell")
     own = (F.col("own_cell") == cell) & (F.col("block") == F.col("other_block"))
-    met = (blocks.select(cell.alias("own_cell"), "block", "words", "counts", F.explode(moves).alias("cell")).join(others, "cell")
+    met = (blocks.select(cell.alias("own_cell"), "block", "words", "counts", F.explode(moves).alias("cell"))
+           .repartition(tasks, "cell").join(others, "cell")
            .where((F.col("own_cell") != cell) | (F.col("block") <= F.col("other_block")))
            .select("words", "counts", "others", "other_counts", own.alias("own")))
     found = met.mapInPandas(_compare, "word string, n_near long, form string, form_n long")
