@@ -159,9 +159,9 @@ def turn_rows(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """
     content = F.struct("role", "text")
     named = turns.withColumn("code", F.sha2(F.to_json(content), 256))
-    numbers = stored(named.groupBy("code").agg(F.first("text").alias("text"))
-                     .select("code", F.monotonically_increasing_id().alias("number"), F.size(words_of(F.col("text"))).alias("n")), "turns")
-    said = named.select("conv_id", "turn", "role", "text", "code").join(numbers.select("code", "number", "n"), "code")
+    numbers = stored(named.groupBy("code").agg(F.max(F.size(words_of(F.col("text")))).alias("n"))
+                     .select("code", F.monotonically_increasing_id().alias("number"), "n"), "turns")
+    said = named.join(numbers, "code")
     order = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text"))
     placed = said.select("conv_id", order.alias("place"), "number", F.col("n").cast("long").alias("n"))
     silent = conversations.select("conv_id", *[F.lit(None).cast(t).alias(c) for c, t in placed.dtypes[1:]])

@@ -5,6 +5,10 @@ the reading position: as soon as the best paths to all places a piece may still
 through one boundary, everything before that boundary is decided and its ids are
 given out.  No piece spans the start of a word, so what a word becomes is
 decided at its end and remembered.
+
+A vocabulary built by merging has ranks for scores, which say nothing about how likely a piece is.  So the path is
+sought with the likelihoods that ranks suggest: about as one over the rank.  Ids depend on the vocabulary file alone, but differ
+from those of its own merging encoder: use them for models that are trained with this encoder.
 """
 
 from __future__ import annotations
@@ -23,7 +27,9 @@ from relgraph.llm.text import id_and_text
 UNUSED = -1e8
 #: Score of a character outside the vocabulary, below that of the rarest piece.
 FALLBACK_PENALTY = 10.0
-REMEMBERED = 700_000
+REMEMBERED = 300_000
+#: Texts that a task holds encoded at once.
+TEXTS_AT_ONCE = 500
 
 
 class PieceCodec:
@@ -34,6 +40,8 @@ class PieceCodec:
         self.score: dict[str, tuple[float, int]] = {}
         self.shown: list[bytes] = []
         self.byte_ids = [0] * 256
+        by_score = sorted(range(model.get_piece_size()), key=lambda i: (-model.get_score(i), i))
+        likely = {i: -np.log(rank + 3.0) for rank, i in enumerate(by_score)}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -45,7 +53,7 @@ class PieceCodec:
             text = piece.replace("▁", " ") if plain else ""
             self.shown.append(text.encode())
             if plain and model.get_score(i) > UNUSED and " " not in text[1:]:
-                self.score[text] = (model.get_score(i), i)
+                self.score[text] = (likely[i], i)
         self.lowest = min(s for s, _ in self.score.values()) - FALLBACK_PENALTY
         #: Score of every piece, and minus infinity for what only begins a piece.
         self.reach = {p[:k]: -np.inf for p in self.score for k in range(1, len(p))}
@@ -123,23 +131,25 @@ def piece_codec(path: str) -> PieceCodec:
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """Every document as piece ids: doc_id, n_ids, ids.
+                     text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """Every document as piece ids: doc_id, n_ids, ids; with ``decoded`` also ``text``, what the ids decode to.
 
-    A null or empty text is one space, as the vocabulary reads it.  Repeated rows are
-    encoded each for itself; other columns are ignored.
+    A null or empty text is one space, as the vocabulary reads it.  Long texts are read whole.  Repeated rows are
+    encoded each for itself, an empty table gives an empty result, and other columns are ignored.
+    Decoding in the same step spares every task a second worker with a vocabulary of its own.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(vocabulary_file)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at:at + TEXTS_AT_ONCE]
                 ids = [codec.encode(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_ids": list(map(len, ids)), "ids": ids})
+                out = pd.DataFrame({"doc_id": part["doc_id"].array, "n_ids": list(map(len, ids)), "ids": ids})
+                yield out.assign(text=list(map(codec.decode, ids))) if decoded else out
 
     texts = id_and_text(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(encode, f"doc_id {kind}, n_ids long, ids array<int>")
+    return texts.mapInPandas(encode, f"doc_id {kind}, n_ids long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str, ids_col: str = "ids") -> DataFrame:

@@ -65,8 +65,7 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and the text that decoding them gives back."""
-    encoded = piece_codec.encode_documents(read_documents(spark, root), tokenizer_file(PIECES))
-    return piece_codec.decode_documents(encoded, tokenizer_file(PIECES))
+    return piece_codec.encode_documents(read_documents(spark, root), tokenizer_file(PIECES), decoded=True)
 
 
 def rank_quality(spark: SparkSession, root: str) -> DataFrame:
