@@ -23,9 +23,11 @@ PAIRS_PER_ENTRY = 10
 
 #: Whether pairs may be alike, from the columns of either side's entries.
 Fits = Callable[[dict[str, np.ndarray], dict[str, np.ndarray]], np.ndarray]
+#: Writes an intermediate table of this name and reads it back.
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, keep: Keep = stored) -> DataFrame:
     """Groups (row, grp) of the rows that ``links`` (a, b) join; rows without a link are left out.
 
     Each round renames every row to the smallest row next to it and keeps the links between different
@@ -34,10 +36,10 @@ def components(links: DataFrame) -> DataFrame:
     edges, names = links.select("a", "b").where("a != b"), []
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        names.append(stored(both.groupBy(F.col("a").alias("row")).agg(F.min("b").alias("low"))
+        names.append(keep(both.groupBy(F.col("a").alias("row")).agg(F.min("b").alias("low"))
                             .select("row", F.least("row", "low").alias("grp")), "names"))
         low = names[-1]
-        edges = stored(edges.join(low.toDF("a", "x"), "a").join(low.toDF("b", "y"), "b")
+        edges = keep(edges.join(low.toDF("a", "x"), "a").join(low.toDF("b", "y"), "b")
                        .where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
                        "edges")
         if edges.isEmpty():
@@ -93,31 +95,44 @@ def open_pairs(grouped: DataFrame) -> tuple[int, int]:
     return int(pairs or 0), int(held or 0)
 
 
-def link(entries: DataFrame, fits: Fits, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link(entries: DataFrame, fits: Fits, verify: Callable[[DataFrame], DataFrame], traits: DataFrame | None = None,
+         keep: Keep = stored) -> DataFrame:
     """Groups (row, grp) of all rows in ``entries`` (key, row and what ``fits`` reads).
 
+    ``traits`` may hold what ``fits`` reads of a row whatever the key; it joins the entries only where they are compared.
     ``verify`` gets pairs (a, b) and returns those that are alike.  Ends when every pair that shares a key has been
     verified or is in one group, so groups are those of all links.
     """
     alone = entries.select("row").distinct()
     groups, links, tried = alone.withColumn("grp", F.col("row")), None, None
+
+    def add(pairs: DataFrame) -> None:
+        """Verifies pairs and renews the groups."""
+        nonlocal groups, links
+        found = keep(verify(pairs), "links")
+        links = found if links is None else links.unionByName(found)
+        groups = keep(alone.join(components(links, keep), "row", "left")
+                      .select("row", F.coalesce("grp", "row").alias("grp")), "groups")
+
     for round_no in range(PIVOT_ROUNDS + 1):
-        grouped = stored(entries.join(groups, "row"), "grouped")
+        grouped = keep(entries.join(groups, "row"), "grouped")
         pairs_left, held = open_pairs(grouped)
         if not pairs_left:
             break
         every = round_no == PIVOT_ROUNDS or pairs_left <= PAIRS_PER_ENTRY * held
-        pairs = candidates(grouped, every, fits, round_no)
+        pairs = candidates(grouped if traits is None else grouped.join(traits, "row"), every, fits, round_no)
         if tried is not None:
             pairs = pairs.join(tried, (F.least("a", "b") == tried["low"]) & (F.greatest("a", "b") == tried["high"]),
                                "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(verify(pairs), "links")
-        links = found if links is None else links.unionByName(found)
+        pairs = keep(pairs, "pairs")
+        # One pair of every row first: most others then lie within a group and need no look.
+        add(keep(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first-pairs"))
+        apart = keep(pairs.join(groups.toDF("a", "one"), "a").join(groups.toDF("b", "other"), "b")
+                     .where("one != other").select("a", "b"), "other-pairs")
+        if not apart.isEmpty():
+            add(apart)
         done = pairs.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
         tried = done if tried is None else tried.unionByName(done)
-        groups = stored(alone.join(components(links), "row", "left")
-                        .select("row", F.coalesce("grp", "row").alias("grp")), "groups")
         if every:
             break
     return groups

@@ -5,10 +5,11 @@ A word is a maximal run of characters other than ASCII white space.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.session import scratch_path
+from relgraph.sources.folders import remove_own_folder
 
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -46,3 +47,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one operation, removed together at the end of a ``with`` block.
+
+    What the block returns must be stored outside it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.count = spark, scratch_path(spark, name), 0
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``stored``, in this workspace."""
+        self.count += 1
+        path = f"{self.root}/{self.count}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        remove_own_folder(self.spark, self.root)
