@@ -24,7 +24,9 @@ from relgraph.llm.wordtable import Remembered, blocks, split_words
 UNKNOWN = "und"
 #: Labelled rows that the piece probabilities are learned from, about.
 TRAINING_ROWS = 20_000
-NO_LETTER = re.compile(r"[\W\d_]+")
+#: Signs such as fractions and circled digits, which regular expressions take for word characters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+NO_LETTER = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
 #: Weight of one more word once a text is long; neighbouring words are not independent.
 WORDS_THAT_COUNT = 50
 

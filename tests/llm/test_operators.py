@@ -326,3 +326,7 @@ EMPTY = {
 @pytest.mark.parametrize("name", EMPTY)
 def test_an_empty_table_gives_an_empty_result(spark, name):
     assert EMPTY[name](table(spark, [])).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert language_id.letters("½ ² ① ٣ 一 Straße_x").split() == ["一".encode(), "straße".encode(), b"x"]
