@@ -18,6 +18,8 @@ largest table of the graph, are skipped with the same result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,6 +172,27 @@ def graph_relationships(custinfo: DataFrame, order: DataFrame, contact: DataFram
     return keep_linked(rows, nodes)
 
 
+def _pseudonym(node: F.Column, key: bytes) -> F.Column:
+    """The node's label, a colon and the keyed hash (HMAC-SHA-256, in hexadecimal) of its whole id."""
+    block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = [F.lit(bytearray(byte ^ mask for byte in block)) for mask in (0x36, 0x5C)]
+    hashed = F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, node.cast("binary")), 256))), 256)
+    return F.concat_ws(":", F.substring_index(node, ":", 1), hashed)
+
+
+def pseudonymous_graph(relationships: DataFrame, key: bytes) -> DataFrame:
+    """The same graph with renamed nodes, without names and times, to give to people who may not know whom it shows.
+
+    A node has one pseudonym under one key, in every run.  Numbers are few enough to try them all, so a plain hash would
+    hide nothing: whoever has the key can find the numbers.  Spark writes the key's bytes in query plans, so plans and event logs of this job
+    must stay as secret as the key.
+    """
+    if len(key) < 16:
+        raise ValueError("the key needs at least 16 bytes, else it can be found by trying")
+    return relationships.select(_pseudonym(F.col("src"), key).alias("src"), _pseudonym(F.col("dst"), key).alias("dst"), "type", "relation",
+                                "total_cnt", "month_cnt", "month_call_cnt", "month_call_hours")
+
+
 def relationship_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The relationships that two graphs hold in different number, nulls being equal.
 

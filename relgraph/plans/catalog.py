@@ -9,11 +9,18 @@ can be used on any storage.
 
 from __future__ import annotations
 
+import os
+import secrets
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relgraph.operators import call_patterns as CP
 from relgraph.operators import calls as C
 from relgraph.operators import contacts as K
+from relgraph.operators import coordination as CO
+from relgraph.operators import drift as D
 from relgraph.operators import edges as E
 from relgraph.operators import graph as G
 from relgraph.operators import graph_algorithms as A
@@ -45,6 +52,8 @@ MATCH_LABEL = "PHONE"
 MATCH_NUMBER = "17100001111"
 # The moment from which the catalog forecasts repeat borrowing: 2024-10-01 in China.
 FORECAST_CUTOFF = 1727712000
+# The year whose orders later months are compared with.
+BASE_YEAR = 2023
 
 
 def register_info(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +399,33 @@ def approx_heavy_callees(spark: SparkSession, root: str) -> DataFrame:
     return S.approx_heavy_callees(call_detail(spark, root))
 
 
+def overlapping_calls(spark: SparkSession, root: str) -> DataFrame:
+    return CP.overlapping_calls(call_detail(spark, root))
+
+
+def user_call_network(spark: SparkSession, root: str) -> DataFrame:
+    return CP.user_call_network(register_info(spark, root), call_detail(spark, root))
+
+
+def coordinated_orders(spark: SparkSession, root: str) -> DataFrame:
+    return CO.coordinated_orders(loan_order(spark, root), edge_custinfo(spark, root), edge_contact(spark, root),
+                                 C.call_links(call_detail(spark, root)))
+
+
+@cache
+def pseudonym_key() -> bytes:
+    """The secret in the environment variable ``PSEUDONYM_KEY``; where it is unset, one drawn at random for this process."""
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+
+
+def pseudonymous_graph(spark: SparkSession, root: str) -> DataFrame:
+    return G.pseudonymous_graph(graph_relationships(spark, root), pseudonym_key())
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    return D.feature_drift(loan_order(spark, root), edge_contact(spark, root), call_detail(spark, root), BASE_YEAR)
+
+
 # Writers, readers and whole jobs ----------------------------------------------
 # Each writes into a new folder under the session's shared checkpoint folder
 # and returns the counts the job reports.
