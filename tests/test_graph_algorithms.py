@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from relgraph.operators import graph_algorithms as GA
 from relgraph.plans import catalog
@@ -151,6 +152,46 @@ def test_label_propagation_groups_within_components(spark, hub_floor):
         assert comp[r.community][0] == comp[r.node][0]
 
 
+def labels_brute(links):
+    """Labels after as many rounds as it takes to repeat a state; of two states that alternate, the smaller label."""
+    near = defaultdict(set)
+    for a, b in links:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    states = [{x: x for x in near}]
+    while states[-1] not in states[:-1]:
+        votes = {x: Counter(states[-1][y] for y in near[x]) for x in near}
+        states.append({x: min(v, key=lambda label, v=v: (-v[label], label)) for x, v in votes.items()})
+    return {x: min(states[-1][x], states[-2][x]) for x in near}
+
+
+@pytest.mark.parametrize("links", [
+    [("a", "b")], [("m", x) for x in "abcxyz"], [(f"{i:02}", f"{i + 1:02}") for i in range(30)], random_graph(9, 60, 90)[1]])
+def test_label_propagation_ends_stable(spark, links):
+    got = {r.node: r.community for r in GA.label_propagation(links_df(spark, links)).collect()}
+    assert got == labels_brute(links)
+
+
+def test_label_propagation_raises_when_unfinished(spark):
+    with pytest.raises(GA.NotConvergedError):
+        GA.label_propagation(links_df(spark, random_graph(9, 60, 90)[1]), max_rounds=1)
+
+
+def test_a_round_moves_no_edges(spark):
+    _, links = random_graph(10, 40, 60, hub_share=0.0)
+    adjacency = GA.SplitEdges(GA.symmetric(links_df(spark, links)), "nbr")
+    values = adjacency.edges.select("nbr").distinct().withColumn("x", F.lit(1)).checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = adjacency.cold.join(values, "nbr")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Of the two sides only the values are shuffled; how the cached edges came about is told with them.
+    assert plan.count("ENSURE_REQUIREMENTS") <= 1
+    adjacency.release()
+
+
 def test_embedding_is_unit_length_and_repeatable(spark):
     _, links = random_graph(7, 30, 60)
     first = {r.node: r.embedding for r in GA.fast_random_projection(links_df(spark, links), dim=8).collect()}
