@@ -156,9 +156,8 @@ def labels_brute(links):
     """Labels after as many rounds as it takes to repeat a state; of two states that alternate, the smaller label."""
     near = defaultdict(set)
     for a, b in links:
-        if a != b:
-            near[a].add(b)
-            near[b].add(a)
+        near[a] |= {a, b}
+        near[b] |= {a, b}
     states = [{x: x for x in near}]
     while states[-1] not in states[:-1]:
         votes = {x: Counter(states[-1][y] for y in near[x]) for x in near}
