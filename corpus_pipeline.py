@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relgraph.llm import exact_dedup, ngram_join, packing, quality_rules, secret_scan
 from relgraph.llm.queries import read_documents, tokenizer_file
-from relgraph.llm.text import stored
+from relgraph.session import stored
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

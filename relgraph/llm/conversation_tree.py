@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relgraph.llm.text import stored, words_of
+from relgraph.llm.text import words_of
+from relgraph.session import stored
 
 TURNS_PER_SHARD = 200_000
 #: Ids of equal conversations that are written in one row.

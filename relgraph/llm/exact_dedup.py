@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.llm.text import free_name, id_and_text, stored
+from relgraph.llm.text import free_name, id_and_text
+from relgraph.session import stored
 
 
 def content_hash(text: Column) -> Column:

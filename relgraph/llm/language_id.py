@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.llm.subwords import fit_weights, log_probabilities, vocabulary
-from relgraph.llm.text import id_and_text, stored
+from relgraph.llm.text import id_and_text
 from relgraph.llm.wordtable import Remembered, blocks, split_words
+from relgraph.session import stored
 
 UNKNOWN = "und"
 #: Labelled rows that the piece probabilities are learned from, about.

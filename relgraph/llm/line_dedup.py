@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.llm.linking import link
-from relgraph.llm.text import id_and_text, stored
+from relgraph.llm.text import id_and_text
+from relgraph.session import stored
 
 #: Most edits between copies, and the length from which on lines that are not equal are compared.
 EDITS = 2

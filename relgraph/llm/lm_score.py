@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.llm.subwords import fit_weights, log_probabilities, vocabulary
-from relgraph.llm.text import stored
 from relgraph.llm.wordtable import blocks, split_words
+from relgraph.session import stored
 
 #: The most frequent words, whose figures every task holds; all others are joined.
 FREQUENT = 50_000

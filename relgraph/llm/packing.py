@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from relgraph.llm.text import id_and_text, stored
+from relgraph.llm.text import id_and_text
 from relgraph.llm.wordtable import Remembered, blocks, split_words
+from relgraph.session import stored
 
 CAPACITY = 2048
 #: The id that ends every document.

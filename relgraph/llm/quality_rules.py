@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from relgraph.llm.text import free_name, stored, words_of
+from relgraph.llm.text import free_name, words_of
+from relgraph.session import stored
 
 MIN_WORDS = 50
 #: Below this many words the common words of a text are too few to compare.

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relgraph.llm.text import free_name, stored
+from relgraph.llm.text import free_name
+from relgraph.session import stored
 
 SLOTS_PER_BLOCK = 100_000
 

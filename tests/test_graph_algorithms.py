@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict, deque
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from relgraph.operators import graph_algorithms as GA
 from relgraph.plans import catalog
+from relgraph.session import checkpoint_root
 
 
 def random_graph(seed: int, n: int, m: int, hub_share: float = 0.3):
@@ -218,6 +220,15 @@ def test_hub_split_changes_no_result(spark, monkeypatch):
         assert np.allclose(vec, split_emb[node], atol=1e-9)
 
 
+@pytest.mark.parametrize("algorithm", [GA.fast_random_projection])
+def test_rounds_leave_only_the_result_on_disk(spark, algorithm):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    result = algorithm(links_df(spark, [("a", "b"), ("b", "c"), ("a", "c"), ("c", "d")]))
+    assert len(set(root.iterdir()) - before) == 1
+    assert result.count() == 4
+
+
 def test_components_on_tables(spark, sf0001):
     rows = catalog.user_phone_components(spark, sf0001).collect()
     nodes = [r.id for r in catalog.graph_nodes(spark, sf0001).collect()]
