@@ -220,7 +220,7 @@ def test_hub_split_changes_no_result(spark, monkeypatch):
         assert np.allclose(vec, split_emb[node], atol=1e-9)
 
 
-@pytest.mark.parametrize("algorithm", [GA.core_numbers, GA.fast_random_projection])
+@pytest.mark.parametrize("algorithm", [GA.core_numbers, GA.label_propagation, GA.fast_random_projection])
 def test_rounds_leave_only_the_result_on_disk(spark, algorithm):
     root = Path(checkpoint_root(spark).removeprefix("file:"))
     before = set(root.iterdir())
