@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,10 @@ def test_generators_closed_form(spark):
     out = fresh_dir()
     counts = {r.table: r.rows for r in J.write_source_tables(spark, out, 100, 1000, 10, 100, 50, 1, 0).collect()}
     assert counts == {"registerInfo": 100, "loanOrder": 1000, "contactInfo": 10000, "callDetail": 500}
+    # Alike rows take little room: less than a fifth of their characters.
+    calls = next(Path(out).glob("*call*"))
+    text = sum(len(line[0]) + 1 for line in spark.read.text(str(calls)).collect())
+    assert sum(f.stat().st_size for f in calls.glob("part-*")) < text / 5
     again = {r.table: r.rows for r in J.write_source_tables(spark, out, 100, 1000, 10, 100, 50, 1, 0).collect()}
     assert again == counts
     src = read_sources(spark, out, fmt="csv")
