@@ -2,25 +2,29 @@
 
 Under a Bradley-Terry model the chance that one text is preferred to another is the logistic function of
 the difference of their scores.  A score is linear in a few measures of the
-text, so fitting it is logistic regression on differences of measures.
+text, so fitting it is logistic regression on differences of measures.  All labelled texts take
+part: every step of the fit sums over their pairs in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.llm.text import id_and_text
+from relgraph.session import Workspace
 
-#: Labelled rows that the model is learned from at most, and pairs drawn from them.
-TRAINING_ROWS = 20_000
-PAIRS = 100_000
+#: Labelled texts among which pairs are made, about; and texts of the other kind that each of them meets.
+GROUP_TEXTS, PARTNERS = 20_000, 5
 PENALTY = 1e-3
-NEWTON_STEPS = 25
+NEWTON_STEPS, SETTLED = 25, 1e-9
+#: Rank accuracy of the threshold among the scores of the labelled texts.
+ACCURACY = 1_000_000
 #: Words of a window in which distinct words are counted; a share of the whole text would fall with its length.
 WINDOW = 200
 
@@ -58,25 +62,61 @@ def measures(text: str) -> list[float]:
             min(shown / many, 30) / 10, np.log1p(many) / 5, counts[10] / many]
 
 
-def fit_preferences(table: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of the measures, and the score that as many rows reach as are good.
+def preferences(table: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Measures of a good text less those of another, for pairs in which every text meets ``PARTNERS`` or more others."""
+    sides = np.flatnonzero(good), np.flatnonzero(~good)
+    if not len(sides[0]) or not len(sides[1]):
+        return np.empty((0, table.shape[1]))
+    longest = np.arange(max(map(len, sides)))
+    return np.concatenate([table[sides[0][longest % len(sides[0])]] - table[sides[1][(longest + step) % len(sides[1])]]
+                           for step in range(PARTNERS)])
 
-    ``table`` has a row of measures per labelled text; every pair is one good and one other text.
+
+def fit_preferences(taught: DataFrame, space: Workspace) -> tuple[np.ndarray, float]:
+    """Weights of the measures, and the score that as many texts reach as are good.
+
+    ``taught`` has doc_id, good and measures of every labelled text.
     """
-    if not (good.any() and (~good).any()):
-        return np.zeros(table.shape[1]), 0.0 if good.any() else 1.0
-    draw = np.random.default_rng(0)
-    better, worse = (draw.choice(np.flatnonzero(side), PAIRS) for side in (good, ~good))
-    scale = table.std(0) + 1e-9
-    apart = (table[better] - table[worse]) / scale
-    weights = np.zeros(table.shape[1])
+    size = len(MEASURES)
+    spread = [F.stddev_pop(F.col("measures")[i]) for i in range(size)]
+    total, n_good, *scale = taught.agg(F.count(F.lit(1)), F.count_if(F.col("good") == 1), *spread).first()
+    if n_good in (0, total):
+        return np.zeros(size), 0.0 if n_good else 1.0
+    scale = np.array(scale) + 1e-9
+
+    def pair(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["order", "good"])
+        apart = preferences(np.array(group["measures"].tolist()), group["good"].to_numpy() == 1) / scale
+        return pd.DataFrame({"apart": list(apart)})
+
+    mixed = taught.select("good", "measures", F.xxhash64("doc_id").alias("order"))
+    groups = -(-total // GROUP_TEXTS)
+    pairs = space.stored(mixed.groupBy(F.pmod("order", F.lit(groups))).applyInPandas(pair, "apart array<double>"), "pairs")
+    weights = np.zeros(size)
     for _ in range(NEWTON_STEPS):
-        missed = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))
-        slope = apart.T @ missed / PAIRS - PENALTY * weights
-        bend = (apart * (missed * (1 - missed))[:, None]).T @ apart / PAIRS + PENALTY * np.eye(len(weights))
-        weights += np.linalg.solve(bend, slope)
-    weights /= scale
-    return weights, float(np.quantile(table @ weights, 1 - good.mean()))
+        def add(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                apart = np.array(batch["apart"].tolist())
+                missed = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))
+                bend = (apart * (missed * (1 - missed))[:, None]).T @ apart
+                yield pd.DataFrame([[len(apart), *(apart.T @ missed), *bend.ravel()]], columns=sums)
+
+        sums = [f"s{i}" for i in range(1 + size + size * size)]
+        parts = pairs.mapInPandas(add, ", ".join(f"{c} double" for c in sums))
+        count, *rest = parts.agg(*[F.sum(c) for c in sums]).first()
+        if not count:
+            break
+        slope = np.array(rest[:size]) / count - PENALTY * weights
+        bend = np.array(rest[size:]).reshape(size, size) / count + PENALTY * np.eye(size)
+        step = np.linalg.solve(bend, slope)
+        weights = weights + step
+        if np.abs(step).max() < SETTLED:
+            break
+    weights = weights / scale
+    scores = taught.select(reduce(Column.__add__, [F.col("measures")[i] * float(w) for i, w in enumerate(weights)]).alias("s"))
+    below = scores.agg(F.percentile_approx("s", 1 - n_good / total, ACCURACY)).first()[0]
+    above = scores.where(F.col("s") > below).agg(F.min("s")).first()[0]
+    return weights, below if above is None else (below + above) / 2
 
 
 def _measured(texts: DataFrame, extra: str) -> DataFrame:
@@ -88,22 +128,22 @@ def _measured(texts: DataFrame, extra: str) -> DataFrame:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", training_rows: int = TRAINING_ROWS) -> DataFrame:
+                   label_col: str = "quality") -> DataFrame:
     """Quality of every text from 0 to 1, learned from ``labels`` (id, 0 or 1).
 
     Returns doc_id, score, predicted; predicted is 1 from a score of 0.5 on,
-    which as large a share of the training texts reaches as is labelled 1.  At most ``training_rows``
-    labels, picked by a hash of the id, are used; null labels are not.  A null text counts as
+    which as large a share of the labelled texts reaches as is labelled 1.  All labels are used but null ones.  A null text counts as
     empty and is scored like any other; with labels of one value only, all texts get it; repeated
     rows get equal scores.
     """
-    taught = (labels.where(labels[label_col].isNotNull())
-              .select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("good"))
-              .orderBy(F.xxhash64("doc_id"), "good").limit(training_rows))
+    known = (labels.where(labels[label_col].isNotNull())
+             .select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("good")))
     texts = id_and_text(docs, id_col, text_col)
-    sample = _measured(texts.join(taught, "doc_id").select("good", "text"), "good int").toPandas()
-    table = np.array(sample["measures"].tolist()).reshape(-1, len(MEASURES))
-    weights, threshold = fit_preferences(table, sample["good"].to_numpy() == 1)
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    with Workspace(docs.sparkSession, "quality") as space:
+        taught = space.stored(_measured(texts.join(known, "doc_id").select("doc_id", "good", "text"),
+                                        f"doc_id {kind}, good int"), "taught")
+        weights, threshold = fit_preferences(taught, space)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,5 +152,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": value,
                                 "predicted": (value >= 0.5).astype("int32")})
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInPandas(score, f"doc_id {kind}, score double, predicted int")

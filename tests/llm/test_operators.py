@@ -233,6 +233,15 @@ def test_ranker_separates_held_out_texts(spark):
     assert len(rows) == 200 + len(ODD) and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_every_labelled_text_is_learned_from():
+    draw = np.random.default_rng(3)
+    table, good = draw.random((900, 4)), draw.random(900) < 0.1
+    apart = quality_ranker.preferences(table, good)
+    sides = {tuple(np.round(g - b, 12)): (i, j) for i, g in enumerate(table) if good[i] for j, b in enumerate(table) if not good[j]}
+    met = Counter(x for row in apart for x in sides[tuple(np.round(row, 12))])
+    assert len(met) == 900 and min(met.values()) == quality_ranker.PARTNERS
+
+
 def test_distinct_words_are_counted_in_the_whole_text():
     varied, draw = [f"w{i}" for i in range(200)], random.Random(9)
     for words in ([], ["a"], ["a"] * 3, varied, varied + ["a", "b"] * 300, draw.choices(varied, k=777)):
