@@ -45,7 +45,10 @@ def test_ring_summary_matches_plain_python(spark):
 
 
 def test_registered_rings_cover_every_community(spark, sf0001):
-    rings = catalog.broker_ring_summary(spark, sf0001).collect()
+    summary = catalog.broker_ring_summary(spark, sf0001)
+    # Address books and calls have been cleaned once and are not read again.
+    assert not [f for f in summary.inputFiles() if "contact_info" in f or "call_detail" in f]
+    rings = summary.collect()
     assert len({r.community for r in rings}) == len(rings)
     assert sum(r.phones for r in rings) == catalog.label_propagation_communities(spark, sf0001).count()
     assert all(r.users >= 0 and r.broker_numbers >= 0 and r.orders >= 0 for r in rings)
