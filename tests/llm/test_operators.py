@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from relgraph.llm import (exact_dedup, language_id, line_dedup, lm_score, ngram_join, packing, piece_codec,
                           quality_ranker, quality_rules, secret_scan, subwords)
+from relgraph.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size string, grp string"
 #: Null, empty, blank, repeated and very long texts, and letters that grow when lowered.
@@ -283,6 +284,23 @@ def test_near_copies(spark):
     assert [rows[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_a_text_is_moved_once_for_all_its_pairs(spark):
+    texts = table(spark, [" ".join(f"w{k}" for k in range(40)) + f" end{i % 3}" for i in range(3)] + ["other words"]).select("doc_id", "text")
+    marks = ngram_join.fingerprints(texts, np.empty(0, np.int64), 5, 75)
+    items = stored(marks.select("low", "high", "row", F.col("doc_id").alias("first_id")), "items")
+    row = {r["first_id"]: r["row"] for r in items.collect()}
+    pairs = spark.createDataFrame([(row[a], row[b]) for a in range(4) for b in range(a)], "a long, b long")
+    moved = {}
+
+    def keep(df, name):
+        moved[name] = stored(df, name)
+        return moved[name]
+
+    alike = ngram_join._verified(pairs, texts, items, 5, 75, keep).collect()
+    assert {(r["a"], r["b"]) for r in alike} == {(row[a], row[b]) for a in range(3) for b in range(a)}
+    assert moved["members"].count() == 4
+
+
 def test_an_edit_changes_two_character_bits_at_most():
     draw = random.Random(8)
     for _ in range(300):
