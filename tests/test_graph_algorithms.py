@@ -60,7 +60,7 @@ def components_brute(nodes, links):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_connected_components(spark, seed):
+def test_connected_components(spark, hub_floor, seed):
     nodes, links = random_graph(seed, 60, 45, hub_share=0.1)
     ids = spark.createDataFrame([(x,) for x in nodes], "id string")
     got = {r.id: (r.component, r.size) for r in GA.connected_components(ids, links_df(spark, links)).collect()}
@@ -243,3 +243,12 @@ def test_k_core_on_tables(spark, sf0001):
                                                    catalog.edge_call(spark, sf0001)).collect()]
     nodes = {x for e in links for x in e}
     assert got == core_brute(nodes, links)
+
+
+def test_rows_of_a_frequent_key_meet_its_values_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(GA, "HUB_MIN_ROWS", 100)
+    rows = spark.range(0, 8_000, 1, 8).select("id", F.when(F.col("id") % 1_000 > 0, F.lit("root")).otherwise(F.lit("leaf")).alias("key"))
+    values = spark.createDataFrame([("root", "r", 7_992), ("leaf", "l", 8)], "key string, value string, n long")
+    found = GA.join_values(rows, values, "key")
+    assert {r["value"]: r["count"] for r in found.groupBy("value").count().collect()} == {"r": 7_992, "l": 8}
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1_000
