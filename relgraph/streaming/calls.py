@@ -40,6 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relgraph.functions.numbers import call_start_time, read_decimal_number, year_month
 from relgraph.operators.calls import CALL_KEY, PAIR_KEY, valid_calls
+from relgraph.session import dealt
 from relgraph.sources import folders as FO
 from relgraph.sources.tables import CALL_DETAIL
 
@@ -76,8 +77,12 @@ def _published(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 
 def _sum_totals(parts: list[DataFrame]) -> DataFrame:
-    """Adds (pair, month) totals from several folders into one row per key."""
-    return (reduce(DataFrame.unionByName, parts).groupBy(*MONTHLY_KEY)
+    """Adds (pair, month) totals from several folders into one row per key.
+
+    Rows are dealt out by caller pair, so that a roll-up to pairs needs no other shuffle.
+    """
+    rows = reduce(DataFrame.unionByName, parts)
+    return (dealt(rows, rows.count(), *PAIR_KEY).groupBy(*MONTHLY_KEY)
             .agg(F.sum("cnt").alias("cnt"), F.sum("call_time").alias("call_time"), F.sum("timed").alias("timed")))
 
 

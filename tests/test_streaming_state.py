@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from relgraph import session
 from relgraph.sources.tables import CALL_DETAIL
 from relgraph.streaming import calls as SC
 
@@ -90,3 +91,12 @@ def test_appended_deltas_and_compacted_bases_equal_the_batch_build(spark):
     assert got == sorted(map(tuple, C.edge_call(everything).collect()), key=repr)
     months = sorted(map(tuple, SC.read_maintained(spark, table, "months").collect()), key=repr)
     assert months == sorted(map(tuple, C.monthly_call_volume(everything).collect()), key=repr)
+
+
+def test_totals_of_more_rows_are_summed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 10)
+    part = spark.range(500).selectExpr("id % 50 user_id", "'13900000000' people_id", "'13811112222' other_mobile", "202301 yearmonth",
+                                       "1L cnt", "2D call_time", "1L timed")
+    summed = SC._sum_totals([part, part])
+    assert summed.rdd.getNumPartitions() == 100
+    assert summed.groupBy("cnt", "call_time", "timed").count().collect() == [(20, 40.0, 20, 50)]
