@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.llm.text import id_and_text
-from relgraph.session import Workspace
+from relgraph.session import Workspace, stored
 
 #: Labelled texts among which pairs are made, about; and texts of the other kind that each of them meets.
 GROUP_TEXTS, PARTNERS = 20_000, 5
@@ -119,12 +119,12 @@ def fit_preferences(taught: DataFrame, space: Workspace) -> tuple[np.ndarray, fl
     return weights, below if above is None else (below + above) / 2
 
 
-def _measured(texts: DataFrame, extra: str) -> DataFrame:
+def _measured(texts: DataFrame, kind: str) -> DataFrame:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(measures=[measures(t) for t in batch.pop("text")])
 
-    return texts.mapInPandas(measure, f"{extra}, measures array<double>")
+    return texts.mapInPandas(measure, f"doc_id {kind}, measures array<double>")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -140,16 +140,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
              .select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("good")))
     texts = id_and_text(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()
+    # Every text is measured once; only its few measures meet the labels and are kept.
+    measured = stored(_measured(texts, kind), "measures")
     with Workspace(docs.sparkSession, "quality") as space:
-        taught = space.stored(_measured(texts.join(known, "doc_id").select("doc_id", "good", "text"),
-                                        f"doc_id {kind}, good int"), "taught")
+        taught = space.stored(measured.join(known, "doc_id").select("doc_id", "good", "measures"), "taught")
         weights, threshold = fit_preferences(taught, space)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            raw = np.array([measures(t) for t in batch["text"]]).reshape(-1, len(MEASURES)) @ weights - threshold
+            raw = np.array(batch["measures"].tolist()).reshape(-1, len(MEASURES)) @ weights - threshold
             value = 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "score": value,
                                 "predicted": (value >= 0.5).astype("int32")})
 
-    return texts.mapInPandas(score, f"doc_id {kind}, score double, predicted int")
+    return measured.mapInPandas(score, f"doc_id {kind}, score double, predicted int")

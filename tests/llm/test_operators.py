@@ -223,6 +223,16 @@ def test_piece_codec_takes_the_best_path_and_returns_the_text(spark):
     assert all(r["text"] == (ODD[r["doc_id"]] or "") for r in decoded.collect())
 
 
+def test_ranker_reads_texts_once_and_scores_from_their_measures(spark, tmp_path):
+    # Made-up texts.
+    rows = [(i, "Plain words in a calm line." if i % 2 else "BUY $$$ NOW !!! ###") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    scored = quality_ranker.quality_scores(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    assert not set(scored.inputFiles()) & set(docs.inputFiles())
+    assert {r["doc_id"]: r["predicted"] for r in scored.collect()} == {i: i % 2 for i in range(40)}
+
+
 def test_ranker_separates_held_out_texts(spark):
     texts = invented_texts(200, 4)
     good = [i % 4 != 0 for i in range(200)]
